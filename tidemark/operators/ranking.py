@@ -25,39 +25,56 @@ def range_splits(df: DataFrame, key: str, buckets: int, rel_error: float = 1e-3)
     return [float("-inf"), *inner, float("inf")]
 
 
-def with_positions(
+def with_running_totals(
     df: DataFrame,
     order: Sequence[Column],
     lead_key: Column,
-    out: str = "position",
+    totals: dict[str, Column],
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``out``, the 1-based position of each row in the total order ``order``.
+    """Add running totals of ``totals`` (name -> value) along the total order
+    ``order``, each row's total including itself.
 
     ``lead_key`` must be a non-null numeric expression that never decreases along
     ``order`` (normally the first sort key, cast to a number); ``order`` must be a
-    total order (no two rows equal in all keys) for the positions to be unique.
+    total order for the totals to be well defined.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = max(2, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     keyed = df.withColumn("_lead", lead_key.cast("double"))
+    for name, value in totals.items():
+        keyed = keyed.withColumn(f"_v_{name}", value)
     splits = range_splits(keyed, "_lead", buckets)
     ranged = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(keyed)
     ranged = ranged.withColumn("_range", F.col("_range").cast("int"))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_range").agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in totals])
     # At most len(splits) - 1 rows: a bounded table, so one task and a broadcast are safe.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        ranged.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_lead", "_range", "_local", "_offset")
+        "_range", *[F.coalesce(F.sum(f"_s_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in totals]
     )
+    upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged
+    for n in totals:
+        out = out.withColumn(f"_l_{n}", F.sum(f"_v_{n}").over(upto))
+    out = out.join(F.broadcast(offsets), "_range")
+    for n in totals:
+        out = out.withColumn(n, F.col(f"_o_{n}") + F.col(f"_l_{n}"))
+    helpers = ["_lead", "_range"] + [f"_{p}_{n}" for n in totals for p in ("v", "l", "o")]
+    return out.drop(*helpers)
+
+
+def with_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    lead_key: Column,
+    out: str = "position",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``out``, the 1-based position of each row in the total order ``order``
+    (a running count; see ``with_running_totals`` for the requirements)."""
+    return with_running_totals(df, order, lead_key, {out: F.lit(1).cast("long")}, buckets)
 
 
 def ntile_of(position: Column, n: Column, k: int) -> Column:
