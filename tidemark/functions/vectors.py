@@ -19,5 +19,5 @@ def dense_from_sparse(size: Column, indices: Column, values: Column) -> Column:
     lookup = F.map_from_arrays(indices, values)
     return F.transform(
         F.sequence(F.lit(0), size - 1),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
+        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
     )

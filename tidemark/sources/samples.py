@@ -61,7 +61,7 @@ def check_sample_lines(raw: DataFrame) -> Checked:
     parsed = parse_sample_lines(raw)
     good = parsed.where(F.col("problem").isNull())
     widths = good.groupBy("dataset").agg(
-        F.coalesce(F.max(F.element_at(F.col("indices"), -1) + 1), F.lit(0)).cast("int").alias("size")
+        F.coalesce(F.max(F.try_element_at(F.col("indices"), F.lit(-1)) + 1), F.lit(0)).cast("int").alias("size")
     )
     # One row per dataset: the join is planned as a broadcast by AQE once the
     # aggregate's real size is known, with a shuffle join beyond the threshold.
