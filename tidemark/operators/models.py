@@ -109,3 +109,29 @@ def score_rows(model, df: DataFrame, keep: tuple[str, ...] = ("label",)) -> Data
 def score_margin(model, df: DataFrame, keep: tuple[str, ...] = ("label",), out: str = "margin") -> DataFrame:
     """Raw margin w·x of a linear classifier instead of a class."""
     return model.transform(df).select(*keep, vector_to_array("rawPrediction")[1].alias(out))
+
+
+def fit_all(fits, parallelism: int = 4) -> list:
+    """Run independent fits (zero-argument callables) from parallel driver
+    threads, as ``CrossValidator(parallelism=...)`` does: iterative estimators
+    submit many small jobs, and overlapping them keeps the executors busy."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(inheritable_thread_target(f)) for f in fits]
+        return [f.result() for f in futures]
+
+
+def compact(df: DataFrame, rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Persist a training set in about one partition per ``rows_per_partition``
+    rows (never more partitions than it has), so iterative fits do not pay
+    per-task overhead on many near-empty partitions. Coalescing adds no shuffle."""
+    from pyspark import StorageLevel
+
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    if want < df.rdd.getNumPartitions():
+        df = df.coalesce(want)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,12 +8,15 @@ parse as ``yyyy-MM-ddTHH:mm:ssZ`` wall-clock times (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import split_side
 from tidemark.functions.text import ntz_micros
-from tidemark.operators import curves
+from tidemark.operators import curves, models
+from tidemark.operators.splits import kfold_assign
 from tidemark.operators.metrics import accuracy
 from tidemark.session import run_dir
 from tidemark.sources import read_table
@@ -92,6 +95,68 @@ def accuracy_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(clean, by=["neighbourhood"])
 
 
+NO_SHOW_MODELS = ("tree", "naive_bayes", "logistic", "svm")
+
+
+def _fit(name: str, train: DataFrame):
+    if name == "tree":
+        return models.tree_classifier(train)
+    if name == "naive_bayes":
+        return models.naive_bayes(train)
+    if name == "logistic":
+        return models.logistic_classifier(train)
+    if name == "svm":
+        return models.svm_classifier(train)
+    raise ValueError(name)
+
+
+def no_show_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean appointments as ``appointment_id, label, features`` (ML vector)."""
+    feats = features_of(_clean(spark, tables_dir))
+    return feats.withColumn("features", array_to_vector("features"))
+
+
+def compare_models(train: DataFrame, test: DataFrame, names=NO_SHOW_MODELS) -> DataFrame:
+    """Fit each named model on the same training rows (fits run concurrently)
+    and score the same test rows: ``model, prediction, label`` per test row and model."""
+    train = models.compact(train)
+    fitted = models.fit_all([lambda n=n: _fit(n, train) for n in names], parallelism=len(names))
+    scored = None
+    for name, model in zip(names, fitted):
+        part = models.score_rows(model, test).withColumn("model", F.lit(name))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
+def no_show_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of a tree, naive Bayes, logistic regression and a linear
+    SVM at predicting a missed appointment, all trained on the same 80% split."""
+    rows = no_show_rows(spark, tables_dir).withColumn("side", split_side(F.col("appointment_id")))
+    scored = compare_models(rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test"))
+    return accuracy(scored, by=["model"]).select("model", F.col("n").alias("n_test"), "accuracy")
+
+
+def no_show_kfold_accuracy(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
+    """Accuracy of the four models on each of ``k`` contiguous folds of the
+    appointments ordered by id, each trained on the other folds. All model and
+    fold fits are independent and run concurrently."""
+    rows = no_show_rows(spark, tables_dir)
+    folded = kfold_assign(rows, [F.col("appointment_id")], F.col("appointment_id"), k=k).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    trains = {f: models.compact(folded.where(F.col("fold") != f)) for f in range(1, k + 1)}
+    jobs = [(name, f) for f in range(1, k + 1) for name in NO_SHOW_MODELS]
+    fitted = models.fit_all([lambda n=n, f=f: _fit(n, trains[f]) for n, f in jobs], parallelism=parallelism)
+    scored = None
+    for (name, f), model in zip(jobs, fitted):
+        part = models.score_rows(model, folded.where(F.col("fold") == f)).select(
+            F.lit(name).alias("model"), F.lit(f).alias("fold"), "prediction", "label"
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    report = accuracy(scored, by=["model", "fold"])
+    return report.select("model", F.col("fold").cast("int"), F.col("n").alias("n_test"), "accuracy")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for the tests.
 
 _STAMP = "'%Y-%m-%dT%H:%M:%SZ'"
