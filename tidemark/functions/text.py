@@ -44,9 +44,3 @@ def parse_day_month_year(c: Column) -> Column:
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name).cast("int")
     date = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
     return F.when(c.rlike(pattern) & (month > 0), date.cast("date"))
-
-
-def ntz_micros(c: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the
-    session time zone (so it never goes backwards across a clock change)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import split_side
-from tidemark.functions.text import ntz_micros
+from tidemark.functions.times import ntz_micros
 from tidemark.operators import curves, models
 from tidemark.operators.splits import kfold_assign
 from tidemark.operators.metrics import accuracy

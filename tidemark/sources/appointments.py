@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import parse_iso_utc_stamp
+from tidemark.functions.times import as_event_time
 from tidemark.sources.ratings import Checked
 
 CLEAN_COLUMNS = [
@@ -19,13 +20,16 @@ def binary_code(c: F.Column, zero_value: str) -> F.Column:
     return F.when(c == F.lit(zero_value), F.lit(0)).otherwise(F.lit(1))
 
 
-def check_appointments(raw: DataFrame) -> Checked:
+def check_appointments(raw: DataFrame, watermark: str | None = None) -> Checked:
     """Typed clean appointments and rejected rows with a reason.
 
     A row is clean when its age is at least 0 and both day strings parse as
     ``yyyy-MM-ddTHH:mm:ssZ`` wall-clock times. Repeated rows give one row (rows
     equal in ``appointment_id`` are copies, so the id is the de-duplication key).
     Bookings dated after the appointment are kept; a null neighbourhood stays null.
+    On a stream, pass ``watermark``: copies share their booking time, so the
+    de-duplication state is keyed by (id, booking time) and evicted once the
+    watermark on the booking time passes.
     """
     typed = raw.withColumn("scheduled_at", parse_iso_utc_stamp(F.col("scheduled_day"))).withColumn(
         "appointment_at", parse_iso_utc_stamp(F.col("appointment_day"))
@@ -36,9 +40,17 @@ def check_appointments(raw: DataFrame) -> Checked:
         .when(F.col("appointment_at").isNull(), F.lit("unparsable appointment_day"))
     )
     typed = typed.withColumn("_problem", problem)
+    kept = typed.where(F.col("_problem").isNull())
+    if watermark is None:
+        kept = kept.dropDuplicates(["appointment_id"])
+    else:
+        kept = (
+            kept.withColumn("_event", as_event_time(F.col("scheduled_at")))
+            .withWatermark("_event", watermark)
+            .dropDuplicates(["appointment_id", "_event"])
+        )
     clean = (
-        typed.where(F.col("_problem").isNull())
-        .dropDuplicates(["appointment_id"])
+        kept
         .withColumn("label", binary_code(F.col("no_show"), "No"))
         .select(*CLEAN_COLUMNS)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.ratings import RATING_COLUMNS, rating_problem
 from tidemark.sources.schemas import RATINGS
 from tidemark.streaming.files import table_stream
+from tidemark.functions.times import as_event_time, as_wall_clock
 
 
 def rating_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -68,3 +69,68 @@ def _committed_version(spark: SparkSession, table: str, below: int | None) -> Da
 
 
 _VERSION = re.compile(r"/version=(\d+)/")
+
+
+def run_rating_dedup(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
+    """Append each valid rating exactly once to a parquet table, and invalid
+    ones (null or out-of-range) to a quarantine table with a reason.
+
+    Resent copies are identical in every column, received_at included, so the
+    de-duplication key carries the event time and its state is dropped once the
+    watermark (one day behind the newest arrival) passes; the file sinks'
+    commit logs and the checkpoints make the output exactly once across
+    restarts. Returns the valid table as committed."""
+    stream = rating_stream(spark, source, max_files).withColumn("reason", rating_problem(F.col("rating")))
+    valid = (
+        stream.where(F.col("reason").isNull())
+        .select(*RATING_COLUMNS, as_event_time(F.col("received_at")).alias("_arrival"))
+        .withWatermark("_arrival", "1 day")
+        .dropDuplicates([*RATING_COLUMNS, "_arrival"])
+        .drop("_arrival")
+    )
+    bad = stream.where(F.col("reason").isNotNull())
+    queries = [
+        valid.writeStream.format("parquet").option("path", f"{target}/ratings")
+        .option("checkpointLocation", f"{target}/checkpoint/ratings").trigger(availableNow=True).start(),
+        bad.writeStream.format("parquet").option("path", f"{target}/quarantine")
+        .option("checkpointLocation", f"{target}/checkpoint/quarantine").trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.schema(RATINGS).parquet(f"{target}/ratings").select(*RATING_COLUMNS)
+
+
+LATE_AFTER = "6 hours"
+
+
+def run_hourly_counts(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
+    """Valid, distinct, on-time ratings counted per hour of rated_at; ratings
+    received more than six hours after they were made are late and go to a
+    side output instead.
+
+    On-time rows are at most six hours older than anything received before
+    them, so a six-hour watermark on rated_at never drops one, and lets both
+    the de-duplication state and closed windows be evicted. Counts are written
+    as an exactly-once change log (one row per window in the result)."""
+    from tidemark.streaming.changelog import current_rows, write_changes
+
+    stream = rating_stream(spark, source, max_files)
+    valid = stream.where(rating_problem(F.col("rating")).isNull())
+    is_late = F.col("received_at") > F.col("rated_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    late = valid.where(is_late)
+    counts = (
+        valid.where(~is_late)
+        .withColumn("_event", as_event_time(F.col("rated_at")))
+        .withWatermark("_event", LATE_AFTER)
+        .dropDuplicates([*RATING_COLUMNS, "_event"])
+        .groupBy(F.window("_event", "1 hour"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+        .select(as_wall_clock(F.col("window.start")).alias("window_start"), "n_ratings", "mean_rating")
+    )
+    side = late.writeStream.format("parquet").option("path", f"{target}/late").option(
+        "checkpointLocation", f"{target}/checkpoint/late"
+    ).trigger(availableNow=True).start()
+    main = write_changes(counts, f"{target}/counts")
+    for q in (side, main):
+        q.awaitTermination()
+    return current_rows(spark, f"{target}/counts", ["window_start"], "window_start timestamp_ntz, n_ratings bigint, mean_rating double")
