@@ -24,9 +24,30 @@ def _finite(x: F.Column) -> F.Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _pair_check(acc, pair):
+    """Fold step over the ``index:value`` tokens: keeps the previous index and
+    the first problem found, so each line is checked in one pass."""
+    index = F.substring_index(pair, ":", 1).try_cast("int")
+    value = F.substring_index(pair, ":", -1).try_cast("double")
+    problem = (
+        F.when(~pair.rlike(PAIR), F.lit("token is not index:value"))
+        .when(index.isNull() | (index < 1), F.lit("index below 1 or not an integer"))
+        .when(~_finite(value), F.lit("value is not a finite number"))
+        .when(index <= acc["prev"], F.lit("indices not strictly ascending"))
+    )
+    return F.struct(
+        F.coalesce(index, acc["prev"]).alias("prev"),
+        F.coalesce(acc["problem"], problem).alias("problem"),
+    )
+
+
 def parse_sample_lines(raw: DataFrame) -> DataFrame:
     """Per distinct sample: label, zero-based indices, values and a ``problem``
-    (null when valid). Comment and empty lines are dropped here."""
+    (null when valid). Comment and empty lines are dropped here.
+
+    Each line is split once per use and its pairs are validated in a single
+    fold, so the cost stays linear in the line length even when the optimizer
+    inlines the parsed columns into the filters."""
     text = strip_whitespace(F.col("line"))
     rows = (
         raw.dropDuplicates(["sample_id"])
@@ -35,24 +56,19 @@ def parse_sample_lines(raw: DataFrame) -> DataFrame:
         .withColumn("_tokens", F.split(F.col("_text"), WHITESPACE))
         .withColumn("_pairs", F.slice(F.col("_tokens"), 2, F.greatest(F.size(F.col("_tokens")) - 1, F.lit(0))))
         .withColumn("label", F.col("_tokens")[0].try_cast("double"))
-        .withColumn("_idx", F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", 1).try_cast("int")))
-        .withColumn("values", F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", -1).try_cast("double")))
     )
-    idx = F.col("_idx")
-    n = F.size(idx)
-    problem = (
-        F.when(~_finite(F.col("label")), F.lit("label is not a number"))
-        .when(F.exists(F.col("_pairs"), lambda p: ~p.rlike(PAIR)), F.lit("token is not index:value"))
-        .when(F.exists(idx, lambda i: i.isNull() | (i < 1)), F.lit("index below 1 or not an integer"))
-        .when(F.exists(F.col("values"), lambda v: ~_finite(v)), F.lit("value is not a finite number"))
-        .when(
-            F.exists(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda k: (n > 1) & (idx[k] <= idx[k - 1])),
-            F.lit("indices not strictly ascending"),
-        )
+    start = F.struct(F.lit(0).alias("prev"), F.lit(None).cast("string").alias("problem"))
+    checked = F.aggregate(F.col("_pairs"), start, _pair_check)
+    problem = F.when(~_finite(F.col("label")), F.lit("label is not a number")).otherwise(checked["problem"])
+    return rows.select(
+        "sample_id",
+        "dataset",
+        "line",
+        "label",
+        F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", 1).try_cast("int") - 1).alias("indices"),
+        F.transform(F.col("_pairs"), lambda p: F.substring_index(p, ":", -1).try_cast("double")).alias("values"),
+        problem.alias("problem"),
     )
-    return rows.withColumn("problem", problem).withColumn(
-        "indices", F.transform(idx, lambda i: i - 1)
-    ).select("sample_id", "dataset", "line", "label", "indices", "values", "problem")
 
 
 def check_sample_lines(raw: DataFrame) -> Checked:
