@@ -9,6 +9,7 @@ the keyed hash split of ``sample_id`` (seed 11, 20% test).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,18 +68,11 @@ def regression_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors_of(scored).select(F.col("n").cast("long"), "mae", "mse", "rmse")
 
 
-def _binary_counts(spark, tables_dir):
-    train, test = _train_test(spark, tables_dir, "binary")
-    return train, test
-
-
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class priors and per-feature likelihoods of multinomial naive Bayes (add-one
     smoothing) fitted on the binary training samples, one row per class and feature."""
     train, _ = _train_test(spark, tables_dir, "binary")
     model = models.naive_bayes(train)
-    import numpy as np
-
     pi = np.exp(model.pi.toArray())
     theta = np.exp(model.theta.toArray())
     rows = [
