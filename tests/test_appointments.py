@@ -32,3 +32,28 @@ def test_binned_area_close_to_exact(spark, small_dir):
                    / count(*)) AS auc FROM p, n""",
     ).auc[0]
     assert abs(got - exact) <= 0.01
+
+
+def _split_counts(tables_dir):
+    return duck(
+        tables_dir,
+        f"""SELECT count(*) FILTER (WHERE ('0x' || substr(md5('11:' || CAST(appointment_id AS VARCHAR)), 1, 8))::BIGINT
+                                         / 4294967296.0 >= 0.8) AS n_test, count(*) AS n
+            FROM ({A.CLEAN_APPOINTMENTS_SQL})""",
+    )
+
+
+def test_model_comparison_uses_one_split(spark, tiny_dir):
+    rows = {r.model: r for r in A.no_show_model_comparison(spark, tiny_dir).collect()}
+    assert set(rows) == {"tree", "naive_bayes", "logistic", "svm"}
+    n_test = int(_split_counts(tiny_dir).n_test[0])
+    assert all(r.n_test == n_test and 0.0 <= r.accuracy <= 1.0 for r in rows.values())
+
+
+def test_kfold_accuracy_folds(spark, tiny_dir):
+    rows = A.no_show_kfold_accuracy(spark, tiny_dir).collect()
+    n = int(_split_counts(tiny_dir).n[0])
+    sizes = [n // 5 + (1 if f < n % 5 else 0) for f in range(5)]
+    assert len(rows) == 20
+    for r in rows:
+        assert r.n_test == sizes[r.fold - 1] and 0.0 <= r.accuracy <= 1.0

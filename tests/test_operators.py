@@ -157,3 +157,15 @@ def test_hard_vote_is_the_mode_of_the_trees(spark):
     for i, got in voted.items():
         counts = [sum(1 for t in per_tree if t[i] == c) for c in range(3)]
         assert got == float(counts.index(max(counts)))
+
+
+def test_sorted_report_with_padding(spark):
+    from tidemark.operators.reports import pair_counts, sorted_report
+
+    df = spark.createDataFrame([(2, "b"), (1, "z"), (1, "a"), (1, "a")], "cluster int, tag string")
+    rep = sorted_report(pair_counts(df, "cluster", "tag"), ["cluster", "tag"], "%1d%18s%8d", ["cluster", "tag", "n"])
+    assert [r.line for r in rep.collect()] == [
+        "1" + "a".rjust(18) + "2".rjust(8),
+        "1" + "z".rjust(18) + "1".rjust(8),
+        "2" + "b".rjust(18) + "1".rjust(8),
+    ]

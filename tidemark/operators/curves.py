@@ -10,6 +10,7 @@ counts over descending scores are then computed range by range
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
 def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Per distinct score: ``threshold, pos, neg, tp, fp, point`` (point = 1-based
     rank in descending score), plus the class totals ``p`` and ``n``."""
-    counts = score_counts(scored, score, label)
+    # One row per distinct score, read several times below: keep it.
+    counts = score_counts(scored, score, label).persist(StorageLevel.MEMORY_AND_DISK)
     desc = [F.col("threshold").desc()]
     run = with_running_totals(
         counts, desc, -F.col("threshold"),

@@ -20,6 +20,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 SEED = 11
 
 
@@ -29,10 +31,24 @@ def nominal(name: str, values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "name": name, "num_vals": values}}
 
 
+# Execution settings for tree growing. They change how many nodes are split per
+# pass over the data and where node ids are kept, not the fitted trees: node ids
+# are cached beside the data (checkpointed every 10 levels to the shared
+# folder) instead of shipping the growing trees to every task on each level.
+TREE_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
+
+
+def _fit_trees(est, train: DataFrame):
+    shared_dir(train.sparkSession)
+    return est.fit(train)
+
+
 def tree_classifier(train: DataFrame, max_depth: int = 10, max_bins: int = 32, impurity: str = "gini", **kw):
     """Classification tree: Gini, depth 10, 32 bins by default."""
-    est = DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=SEED, **kw)
-    return est.fit(train)
+    est = DecisionTreeClassifier(
+        impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=SEED, **TREE_EXECUTION, **kw
+    )
+    return _fit_trees(est, train)
 
 
 def tree_categorical(train: DataFrame, max_depth: int = 30, max_bins: int = 300, impurity: str = "entropy"):
@@ -47,9 +63,9 @@ def forest_classifier(
     """Random forest: 20 entropy trees, depth 30, 300 bins, square-root feature subsets."""
     est = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity=impurity,
-        featureSubsetStrategy=subset, seed=SEED,
+        featureSubsetStrategy=subset, seed=SEED, **TREE_EXECUTION,
     )
-    return est.fit(train)
+    return _fit_trees(est, train)
 
 
 def hard_vote(forest, df: DataFrame, num_classes: int, out: str = "prediction") -> DataFrame:
@@ -92,7 +108,8 @@ def naive_bayes(train: DataFrame, smoothing: float = 1.0):
 
 def tree_regressor(train: DataFrame, max_depth: int = 10, max_bins: int = 32):
     """Regression tree: variance impurity, depth 10, 32 bins."""
-    return DecisionTreeRegressor(impurity="variance", maxDepth=max_depth, maxBins=max_bins, seed=SEED).fit(train)
+    est = DecisionTreeRegressor(impurity="variance", maxDepth=max_depth, maxBins=max_bins, seed=SEED, **TREE_EXECUTION)
+    return _fit_trees(est, train)
 
 
 def elastic_net(train: DataFrame, reg: float = 0.3, l1_ratio: float = 0.8, max_iter: int = 100, tol: float = 1e-9):
@@ -118,16 +135,20 @@ def fit_all(fits, parallelism: int = 4) -> list:
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark import inheritable_thread_target
+    from pyspark.sql import SparkSession
 
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(inheritable_thread_target(f)) for f in fits]
+        futures = [pool.submit(wrap(f)) for f in fits]
         return [f.result() for f in futures]
 
 
-def compact(df: DataFrame, rows_per_partition: int = 2_000_000) -> DataFrame:
+def compact(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
     """Persist a training set in about one partition per ``rows_per_partition``
     rows (never more partitions than it has), so iterative fits do not pay
-    per-task overhead on many near-empty partitions. Coalescing adds no shuffle."""
+    per-task overhead on many near-empty partitions while large inputs keep
+    their parallelism. Coalescing adds no shuffle."""
     from pyspark import StorageLevel
 
     n = df.count()

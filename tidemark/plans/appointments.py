@@ -8,7 +8,6 @@ parse as ``yyyy-MM-ddTHH:mm:ssZ`` wall-clock times (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tidemark.functions.times import ntz_micros
 from tidemark.operators import curves, models
 from tidemark.operators.splits import kfold_assign
 from tidemark.operators.metrics import accuracy
-from tidemark.session import run_dir
+from tidemark.session import cut_lineage, run_dir
 from tidemark.sources import read_table
 from tidemark.sources.appointments import appointment_features as features_of
 from tidemark.sources.appointments import check_appointments, clean_appointments
@@ -141,9 +140,7 @@ def no_show_kfold_accuracy(spark: SparkSession, tables_dir: str, k: int = 5, par
     appointments ordered by id, each trained on the other folds. All model and
     fold fits are independent and run concurrently."""
     rows = no_show_rows(spark, tables_dir)
-    folded = kfold_assign(rows, [F.col("appointment_id")], F.col("appointment_id"), k=k).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    folded = cut_lineage(kfold_assign(rows, [F.col("appointment_id")], F.col("appointment_id"), k=k))
     trains = {f: models.compact(folded.where(F.col("fold") != f)) for f in range(1, k + 1)}
     jobs = [(name, f) for f in range(1, k + 1) for name in NO_SHOW_MODELS]
     fitted = models.fit_all([lambda n=n, f=f: _fit(n, trains[f]) for n, f in jobs], parallelism=parallelism)
@@ -157,7 +154,7 @@ def no_show_kfold_accuracy(spark: SparkSession, tables_dir: str, k: int = 5, par
     return report.select("model", F.col("fold").cast("int"), F.col("n").alias("n_test"), "accuracy")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+# What each job returns, stated in SQL (DuckDB dialect) over the raw tables; the tests compare the jobs with it.
 
 _STAMP = "'%Y-%m-%dT%H:%M:%SZ'"
 

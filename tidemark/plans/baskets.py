@@ -123,7 +123,7 @@ def approx_frequent_items(spark: SparkSession, tables_dir: str, min_share: float
     return counted.where(F.col("n_baskets") >= F.lit(math.ceil(min_share * n - 1e-9)))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+# What each job returns, stated in SQL (DuckDB dialect) over the raw tables; the tests compare the jobs with it.
 
 CLEAN_BASKETS_SQL = r"""
 WITH t AS (SELECT basket_id, store_id, placed_at,

@@ -30,7 +30,7 @@ def film_catalogue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+# What each job returns, stated in SQL (DuckDB dialect) over the raw tables; the tests compare the jobs with it.
 
 GENRE_CODE_TABLE_SQL = """
 SELECT genre_code, genre_name FROM genres WHERE genre_name <> '' AND genre_code IS NOT NULL

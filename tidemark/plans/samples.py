@@ -38,7 +38,7 @@ def _dataset(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _train_test(spark, tables_dir, name):
     rows = _dataset(spark, tables_dir, name)
-    return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+    return models.compact(rows.where(F.col("side") == "train")), rows.where(F.col("side") == "test")
 
 
 def svm_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def elastic_net_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(terms, "term string, value double")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, for the tests.
+# What each job returns, stated in SQL (DuckDB dialect) over the raw tables; the tests compare the jobs with it.
 
 VALID_SAMPLES_SQL = r"""
 WITH d AS (SELECT DISTINCT sample_id, dataset, line,

@@ -19,24 +19,35 @@ def rating_stream(spark: SparkSession, source: str, max_files: int | None = None
     return table_stream(spark, source, RATINGS, max_files)
 
 
-def run_current_rating_merge(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
-    """Merge every micro-batch of rating events into a versioned target table
-    keyed by (user_id, film_id), keeping each key's current rating.
-
-    Batch ``b`` reads the newest committed version below ``b``, merges the batch
-    into it and writes ``version=b`` with overwrite, so a batch replayed after a
-    failure rewrites the same version with the same rows, and re-merging the
-    same rows changes nothing. The stream checkpoint records which batches are
-    done, so a restart resumes after the last one. Returns the newest version.
+def run_current_rating_merge(
+    spark: SparkSession, source: str, target: str, max_files: int | None = None, compact_every: int = 20
+) -> DataFrame:
+    """Merge every micro-batch of rating events into the current-rating table
+    keyed by (user_id, film_id), merge-on-read.
+
+    Batch ``b`` writes only its own per-key winners to ``changes/batch=b``
+    (overwrite, so a replay after a failure rewrites the same rows), and every
+    ``compact_every`` batches the table so far is compacted into
+    ``base/upto=b``. The current table is the preferred row per key over the
+    newest base and the later change folders; because the preference is a total
+    order, the result does not depend on how the events were cut into batches,
+    and merging a batch again changes nothing. The stream checkpoint records
+    finished batches, so a restart resumes after the last one. Each batch costs
+    writes in proportion to the batch, not to the table.
     """
-    from tidemark.plans.ratings import merge_ratings
+    from tidemark.plans.ratings import current_rating_rank
+    from tidemark.operators.merge import latest_per_key
+    from tidemark.sources.ratings import valid_ratings
 
     table = f"{target}/table"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = _committed_version(spark, table, below=batch_id)
-        merged = merge_ratings(current, batch)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        winners = latest_per_key(valid_ratings(batch), KEY, current_rating_rank(), RATING_COLUMNS)
+        winners.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            read_current_ratings(spark, table, upto=batch_id).write.mode("overwrite").parquet(
+                f"{table}/base/upto={batch_id}"
+            )
 
     query = (
         rating_stream(spark, source, max_files)
@@ -46,29 +57,41 @@ def run_current_rating_merge(spark: SparkSession, source: str, target: str, max_
         .start()
     )
     query.awaitTermination()
-    latest = _committed_version(spark, table, below=None)
-    if latest is None:
+    return read_current_ratings(spark, table)
+
+
+KEY = ["user_id", "film_id"]
+
+
+def read_current_ratings(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The current-rating table: newest base plus the change folders after it
+    (up to batch ``upto``), reduced to the preferred row per key."""
+    from tidemark.plans.ratings import current_rating_rank
+    from tidemark.operators.merge import latest_per_key
+
+    bases = [b for b in _folder_ids(spark, f"{table}/base", "upto") if upto is None or b <= upto]
+    base = max(bases) if bases else None
+    changes = [
+        b for b in _folder_ids(spark, f"{table}/changes", "batch")
+        if (base is None or b > base) and (upto is None or b <= upto)
+    ]
+    paths = ([f"{table}/base/upto={base}"] if base is not None else []) + [f"{table}/changes/batch={b}" for b in changes]
+    if not paths:
         return spark.createDataFrame([], RATINGS).select(*RATING_COLUMNS)
-    return latest.select(*RATING_COLUMNS)
+    rows = spark.read.schema(RATINGS).parquet(*paths)
+    return latest_per_key(rows, KEY, current_rating_rank(), RATING_COLUMNS)
 
 
-def _committed_version(spark: SparkSession, table: str, below: int | None) -> DataFrame | None:
-    """The newest committed ``version=`` partition of ``table`` (below ``below``)."""
+def _folder_ids(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Ids of the committed ``<key>=<id>`` sub-folders of ``folder``."""
     from pyspark.errors import AnalysisException
 
     try:
-        files = spark.read.parquet(table).inputFiles()
+        files = spark.read.parquet(folder).inputFiles()
     except AnalysisException:
-        return None
-    found = {int(m.group(1)) for m in (_VERSION.search(f) for f in files) if m}
-    if below is not None:
-        found = {v for v in found if v < below}
-    if not found:
-        return None
-    return spark.read.schema(RATINGS).parquet(f"{table}/version={max(found)}")
-
-
-_VERSION = re.compile(r"/version=(\d+)/")
+        return []
+    pattern = re.compile(rf"/{key}=(\d+)/")
+    return sorted({int(m.group(1)) for m in (pattern.search(f) for f in files) if m})
 
 
 def run_rating_dedup(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
