@@ -42,7 +42,7 @@ def check_appointments(raw: DataFrame, watermark: str | None = None) -> Checked:
     typed = typed.withColumn("_problem", problem)
     kept = typed.where(F.col("_problem").isNull())
     if watermark is None:
-        kept = kept.dropDuplicates(["appointment_id"])
+        kept = kept.distinct()
     else:
         kept = (
             kept.withColumn("_event", as_event_time(F.col("scheduled_at")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import WHITESPACE, strip_whitespace
 from tidemark.functions.vectors import dense_from_sparse
 from tidemark.sources.ratings import Checked
+from tidemark.sources.schemas import distinct_rows
 
 PAIR = r"^[0-9]+:[^:]+$"
 
@@ -50,7 +51,7 @@ def parse_sample_lines(raw: DataFrame) -> DataFrame:
     inlines the parsed columns into the filters."""
     text = strip_whitespace(F.col("line"))
     rows = (
-        raw.dropDuplicates(["sample_id"])
+        distinct_rows(raw, ["sample_id", "dataset", "line"])
         .withColumn("_text", text)
         .where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
         .withColumn("_tokens", F.split(F.col("_text"), WHITESPACE))

@@ -74,6 +74,15 @@ BASKETS = _schema(("basket_id", L), ("store_id", I), ("placed_at", TS), ("line",
 
 SAMPLE_LINES = _schema(("sample_id", L), ("dataset", S), ("line", S))
 
+def distinct_rows(df, columns):
+    """The distinct rows of ``df`` over ``columns``. For tables whose rows that
+    share an id are copies, this is one row per id; grouping on all the needed
+    columns keeps the de-duplication a hash aggregate that is combined map-side
+    (de-duplicating on the id alone would keep text columns with ``first`` and
+    fall back to a sort-based aggregate), and reads only those columns."""
+    return df.select(*columns).distinct()
+
+
 RAW_TABLES = {
     "ratings": RATINGS,
     "films": FILMS,
