@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _support_for_count(min_count: int, n: int) -> float:
+def support_for_count(min_count: int, n: int) -> float:
     """A support fraction that Spark turns back into exactly ``min_count``
     (it takes ``ceil(support * n)``); half a basket of slack absorbs rounding."""
     return max(min_count - 0.5, 0.0) / n if n else 1.0
@@ -28,7 +28,7 @@ def mine(baskets: DataFrame, min_support: float = 0.4, items: str = "items"):
     returns the model and N."""
     n = baskets.count()
     min_count = math.ceil(min_support * n - 1e-9) if n else 1
-    model = FPGrowth(itemsCol=items, minSupport=_support_for_count(min_count, n), minConfidence=0.0).fit(baskets)
+    model = FPGrowth(itemsCol=items, minSupport=support_for_count(min_count, n), minConfidence=0.0).fit(baskets)
     return model, n
 
 

@@ -93,7 +93,7 @@ def store_association_rules(
     from pyspark.ml.fpm import FPGrowth
 
     n = tagged.count()
-    model = FPGrowth(itemsCol="items", minSupport=I._support_for_count(row.m, n), minConfidence=0.0).fit(tagged)
+    model = FPGrowth(itemsCol="items", minSupport=I.support_for_count(row.m, n), minConfidence=0.0).fit(tagged)
     sets = model.freqItemsets.select(
         F.split(F.col("items")[0], " ", 2)[0].cast("int").alias("store_id"),
         F.transform("items", lambda t: F.split(t, " ", 2)[1]).alias("items"),
