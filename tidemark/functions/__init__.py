@@ -8,12 +8,16 @@ from tidemark.functions.text import (
     parse_iso_utc_stamp,
     strip_whitespace,
 )
+from tidemark.functions.times import as_event_time, as_wall_clock, ntz_micros
 from tidemark.functions.vectors import dense_from_sparse, first_set_position
 
 __all__ = [
+    "as_event_time",
+    "as_wall_clock",
     "dense_from_sparse",
     "distinct_tokens",
     "first_set_position",
+    "ntz_micros",
     "parse_day_month_year",
     "parse_iso_utc_stamp",
     "split_side",

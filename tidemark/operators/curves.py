@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import range_splits, with_running_totals
@@ -96,9 +96,25 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
 
 def binned_area_under_roc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
     """Area under ROC after grouping scores into at most ``bins`` ranges of
-    consecutive values (boundaries from ``approxQuantile``). Only the per-bin
-    counts, a table of at most ``bins`` rows, are ranked."""
+    consecutive values (boundaries from ``approxQuantile``).
+
+    Rows are reduced map-side to per-bin counts, a table of at most ``bins``
+    rows; only that bounded table is ordered, in one task."""
     base = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("label"))
     splits = range_splits(base, "_s", bins)
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin").transform(base)
-    return area_under_roc(binned.select(F.col("_bin").alias("score"), "label"), "score", "label")
+    counts = score_counts(binned.select(F.col("_bin").alias("score"), "label"))
+    desc = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = Window.partitionBy()
+    cum = counts.select(
+        "pos", "neg",
+        F.sum("pos").over(desc).alias("tp"), F.sum("neg").over(desc).alias("fp"),
+        F.sum("pos").over(totals).alias("p"), F.sum("neg").over(totals).alias("n"),
+    )
+    fpr, tpr = _rate(F.col("fp"), F.col("n")), _rate(F.col("tp"), F.col("p"))
+    fpr_prev = _rate(F.col("fp") - F.col("neg"), F.col("n"))
+    tpr_prev = _rate(F.col("tp") - F.col("pos"), F.col("p"))
+    # With both classes present the last bin reaches (1, 1); otherwise close the curve there.
+    closing = (1 - F.max(fpr)) * (1 + F.max(tpr)) / 2
+    area = F.sum((fpr - fpr_prev) * (tpr + tpr_prev) / 2) + closing
+    return cum.agg(F.coalesce(area, F.lit(0.5)).alias("area_under_roc"))
