@@ -100,7 +100,10 @@ def binned_area_under_roc(scored: DataFrame, score: str = "score", label: str =
 
     Rows are reduced map-side to per-bin counts, a table of at most ``bins``
     rows; only that bounded table is ordered, in one task."""
-    base = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("label"))
+    # Two narrow columns read twice (quantiles, then bin counts): keep them.
+    base = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("label")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     splits = range_splits(base, "_s", bins)
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin").transform(base)
     counts = score_counts(binned.select(F.col("_bin").alias("score"), "label"))
