@@ -74,3 +74,17 @@ def test_scoring_streams(spark, small_dir):
     assert len(flagged) == n
     share = sum(r.flagged for r in flagged) / n
     assert 0 < share < 0.05
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    from tidemark.plans import appointments
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(S.rating_stream_hourly_counts(spark, small_dir), small_dir, S.RATING_STREAM_HOURLY_COUNTS_SQL)
+        assert_same_rows(
+            appointments.appointment_features(spark, small_dir), small_dir, appointments.APPOINTMENT_FEATURES_SQL
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
