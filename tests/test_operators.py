@@ -169,3 +169,30 @@ def test_sorted_report_with_padding(spark):
         "1" + "z".rjust(18) + "1".rjust(8),
         "2" + "b".rjust(18) + "1".rjust(8),
     ]
+
+
+def test_code_table_rejects_repeats_and_unknown_flags(spark):
+    import pytest
+
+    from tidemark.sources.catalogue import decode_genres, genre_codes
+    from tidemark.sources.schemas import FILMS, GENRE_FLAGS
+
+    # Made-up code tables: one clean (with a blank line), one with a repeated code.
+    clean = spark.createDataFrame([("alpha", 0), ("beta", 1), ("gamma", 2), ("", None)], "genre_name string, genre_code int")
+    assert sorted(tuple(r) for r in genre_codes(clean).collect()) == [(0, "alpha"), (1, "beta"), (2, "gamma")]
+    repeated = spark.createDataFrame([("alpha", 0), ("beta", 0)], "genre_name string, genre_code int")
+    with pytest.raises(Exception):
+        genre_codes(repeated).collect()
+
+    def film(fid, flags):
+        row = [fid, "t", None, None, None] + [0] * len(GENRE_FLAGS)
+        for j in flags:
+            row[5 + j] = 1
+        return tuple(row)
+
+    films = spark.createDataFrame([film(1, [0, 2]), film(2, [])], FILMS)
+    got = {r.film_id: r.genres for r in decode_genres(films, genre_codes(clean)).collect()}
+    assert got == {1: ["alpha", "gamma"], 2: []}
+    unknown = spark.createDataFrame([film(3, [5])], FILMS)
+    with pytest.raises(Exception):
+        decode_genres(unknown, genre_codes(clean)).collect()

@@ -1,11 +1,15 @@
 """Ranking in a total order without funnelling rows through one task.
 
-A window with no ``partitionBy`` moves every row to a single task. Instead the
-rows are cut into ranges of a numeric leading sort key (boundaries from
-``approxQuantile``, so a bounded number go to the driver), each range is ranked
-by a window partitioned by range, and each range's offset (the count of all
-earlier ranges, one row per range) is added back. Ties of the leading key stay in
-one range, so the result is exact.
+A window with no ``partitionBy`` moves every row to a single task. Instead:
+
+* positions (``with_positions``) come from a range-partitioned sort on the full
+  key, the index of each row within its sorted partition, and one offset per
+  partition;
+* running totals (``with_running_totals``) cut the rows into ranges of a
+  numeric leading key (boundaries from ``approxQuantile``), total each range
+  with a window partitioned by range, and add the offsets of earlier ranges.
+  Ties of the leading key stay in one range, so the result is exact; it is used
+  on tables with one row per distinct key (the curves), where ties cannot pile up.
 """
 
 from __future__ import annotations
@@ -68,13 +72,36 @@ def with_running_totals(
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
-    lead_key: Column,
+    lead_key: Column | None = None,
     out: str = "position",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``out``, the 1-based position of each row in the total order ``order``
-    (a running count; see ``with_running_totals`` for the requirements)."""
-    return with_running_totals(df, order, lead_key, {out: F.lit(1).cast("long")}, buckets)
+    """Add ``out``, the 1-based position of each row in the total order ``order``.
+
+    The rows are sorted by a range-partitioned sort on the full key, so a value
+    of the leading key held by many rows is still spread over many tasks. Each
+    row's index within its sorted partition comes from
+    ``monotonically_increasing_id`` (partition id in the upper bits, index in
+    the lower ones); the sorted, numbered rows are written as a checkpoint so
+    that both reads below see the same partitions, and each partition's offset
+    comes from a table with one row per partition. ``lead_key`` and
+    ``buckets`` are accepted for symmetry with ``with_running_totals``.
+    """
+    from tidemark.session import cut_lineage
+
+    numbered = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_s_n"))
+    # One row per sorted partition: a bounded table, so one task and a broadcast are safe.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_s_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("long"))
+        .drop("_mid", "_part", "_local", "_offset")
+    )
 
 
 def ntile_of(position: Column, n: Column, k: int) -> Column:
