@@ -10,6 +10,7 @@ the keyed hash split of ``sample_id`` (seed 11, 20% test).
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def _dataset(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _train_test(spark, tables_dir, name):
-    rows = _dataset(spark, tables_dir, name)
+    # Parsed once: the training rows are fitted on, the test rows scored.
+    rows = _dataset(spark, tables_dir, name).persist(StorageLevel.MEMORY_AND_DISK)
     return models.compact(rows.where(F.col("side") == "train")), rows.where(F.col("side") == "test")
 
 
