@@ -43,3 +43,30 @@ def current_rows(spark: SparkSession, target: str, keys: Sequence[str], schema:
     cols = [c for c in changes.columns if c != "batch"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("_r"))
     return latest.select(*keys, "_r.*")
+
+
+def write_final(stream: DataFrame, target: str):
+    """Start the append-mode query: each window is written once, when the
+    watermark passes its end, to the parquet file sink ``<target>/final``
+    (exactly once through the sink's commit log and the checkpoint)."""
+    return (
+        stream.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{target}/final")
+        .option("checkpointLocation", f"{target}/checkpoint-final")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def final_then_open(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Windows already emitted as final, plus the current rows of windows the
+    watermark has not closed yet (from the change log), one row per key."""
+    from pyspark.errors import AnalysisException
+
+    current = current_rows(spark, target, keys, schema)
+    try:
+        final = spark.read.schema(schema).parquet(f"{target}/final")
+    except AnalysisException:
+        return current
+    return final.unionByName(current.join(final.select(*keys), list(keys), "left_anti"))

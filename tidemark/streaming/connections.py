@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import as_event_time, as_wall_clock
 from tidemark.operators.clustering import nearest_centre
 from tidemark.sources.schemas import CONNECTION_MEASURES, CONNECTIONS
-from tidemark.streaming.changelog import current_rows, write_changes
+from tidemark.streaming.changelog import final_then_open, write_changes, write_final
 from tidemark.streaming.files import table_stream
 
 
@@ -16,8 +16,9 @@ def run_tag_counts(spark: SparkSession, source: str, target: str, max_files: int
     """Distinct connection records per ten-minute window of started_at and tag.
 
     Repeats are dropped with state keyed by (conn_id, started_at) under a
-    ten-minute watermark; counts are an exactly-once change log, read back as
-    one row per (window, tag)."""
+    ten-minute watermark. Each window is written once, when the watermark
+    closes it, by an append-mode query; an update-mode change log keeps the
+    windows a bounded input leaves open. One row per (window, tag)."""
     stream = table_stream(spark, source, CONNECTIONS, max_files)
     rows = (
         stream.withColumn("_event", as_event_time(F.col("started_at")))
@@ -27,8 +28,10 @@ def run_tag_counts(spark: SparkSession, source: str, target: str, max_files: int
     counts = rows.groupBy(F.window("_event", "10 minutes"), "tag").agg(F.count(F.lit(1)).alias("n")).select(
         as_wall_clock(F.col("window.start")).alias("window_start"), "tag", "n"
     )
-    write_changes(counts, f"{target}/counts").awaitTermination()
-    return current_rows(spark, f"{target}/counts", ["window_start", "tag"], "window_start timestamp_ntz, tag string, n bigint")
+    # Each window once in append mode when it closes; the change log keeps those a bounded input leaves open.
+    for q in (write_final(counts, f"{target}/counts"), write_changes(counts, f"{target}/counts")):
+        q.awaitTermination()
+    return final_then_open(spark, f"{target}/counts", ["window_start", "tag"], "window_start timestamp_ntz, tag string, n bigint")
 
 
 def run_anomaly_scoring(

@@ -134,8 +134,10 @@ def run_hourly_counts(spark: SparkSession, source: str, target: str, max_files:
     On-time rows are at most six hours older than anything received before
     them, so a six-hour watermark on rated_at never drops one, and lets both
     the de-duplication state and closed windows be evicted. Counts are written
-    as an exactly-once change log (one row per window in the result)."""
-    from tidemark.streaming.changelog import current_rows, write_changes
+    once per window, in append mode, when the watermark closes it; an
+    update-mode change log alongside keeps the windows a bounded input leaves
+    open, so the result has one row per window either way."""
+    from tidemark.streaming.changelog import final_then_open, write_changes, write_final
 
     stream = rating_stream(spark, source, max_files)
     valid = stream.where(rating_problem(F.col("rating")).isNull())
@@ -153,7 +155,8 @@ def run_hourly_counts(spark: SparkSession, source: str, target: str, max_files:
     side = late.writeStream.format("parquet").option("path", f"{target}/late").option(
         "checkpointLocation", f"{target}/checkpoint/late"
     ).trigger(availableNow=True).start()
-    main = write_changes(counts, f"{target}/counts")
-    for q in (side, main):
+    queries = (side, write_final(counts, f"{target}/counts"), write_changes(counts, f"{target}/counts"))
+    for q in queries:
         q.awaitTermination()
-    return current_rows(spark, f"{target}/counts", ["window_start"], "window_start timestamp_ntz, n_ratings bigint, mean_rating double")
+    schema = "window_start timestamp_ntz, n_ratings bigint, mean_rating double"
+    return final_then_open(spark, f"{target}/counts", ["window_start"], schema)
