@@ -196,3 +196,31 @@ def test_code_table_rejects_repeats_and_unknown_flags(spark):
     unknown = spark.createDataFrame([film(3, [5])], FILMS)
     with pytest.raises(Exception):
         decode_genres(unknown, genre_codes(clean)).collect()
+
+
+def test_current_rating_merge_is_order_free_and_idempotent(spark):
+    import datetime as dt
+
+    from tidemark.plans.ratings import merge_ratings
+
+    t0 = dt.datetime(2025, 1, 1, 10)
+    # Made-up rating events: a re-rating, a tie on both times broken by rating,
+    # and a tie broken by channel with nulls last.
+    rows = [
+        (1, 1, 3.0, t0, t0, "web"),
+        (1, 1, 4.0, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=1), "app"),
+        (2, 1, 2.0, t0, t0, "tv"),
+        (2, 1, 5.0, t0, t0, "tv"),
+        (3, 1, 4.0, t0, t0, None),
+        (3, 1, 4.0, t0, t0, "web"),
+        (4, 1, 9.0, t0, t0, "web"),
+    ]
+    schema = "user_id long, film_id long, rating double, rated_at timestamp_ntz, received_at timestamp_ntz, channel string"
+    batch = spark.createDataFrame(rows, schema)
+    want = {(1, 1): (4.0, "app"), (2, 1): (5.0, "tv"), (3, 1): (4.0, "web")}
+    one = merge_ratings(None, batch)
+    assert {(r.user_id, r.film_id): (r.rating, r.channel) for r in one.collect()} == want
+    split = merge_ratings(merge_ratings(None, spark.createDataFrame(rows[3:], schema)), spark.createDataFrame(rows[:3], schema))
+    assert {(r.user_id, r.film_id): (r.rating, r.channel) for r in split.collect()} == want
+    again = merge_ratings(one, batch)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, one.collect()))
