@@ -53,3 +53,21 @@ def test_rating_text_and_baskets(spark, scratch):
     # Made-up till lines.
     path = _write(scratch, "b.txt", "tea\n  \njam tea jam\n")
     assert [r.items for r in scan_basket_lines(spark, path).collect()] == [["tea"], [], ["jam", "tea"]]
+
+
+def test_sorted_text_files_are_sorted_in_part_order(spark, scratch):
+    import glob
+    import random
+
+    from tidemark.sources.sinks import write_sorted_text
+
+    random.seed(3)
+    rows = [(f % 2, random.randint(1, 50), random.randint(1, 50)) for f in range(400)]
+    df = spark.createDataFrame(rows, "fold int, user_id long, film_id long").repartition(7)
+    path = write_sorted_text(df, os.path.join(scratch, "out"), ["fold"], ["user_id", "film_id"], partitions=5)
+    for fold in (0, 1):
+        lines = []
+        for part in sorted(glob.glob(os.path.join(path, f"fold={fold}", "part-*"))):
+            with open(part) as f:
+                lines += [tuple(int(x) for x in line.rstrip("\n").split("\t")) for line in f if line.strip()]
+        assert lines == sorted(lines) and len(lines) == sum(1 for r in rows if r[0] == fold)
