@@ -162,3 +162,22 @@ def test_logistic_weights_fit_the_training_rows(spark, small_dir):
     predicted = (x @ w > 0).astype(float)
     majority = max(rows.label.mean(), 1 - rows.label.mean())
     assert (predicted == rows.label.to_numpy()).mean() > majority
+
+
+def test_exported_lines_read_back_with_the_libsvm_reader(spark, tiny_dir, scratch):
+    import os
+
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from tidemark.sources import read_table
+    from tidemark.sources.files import scan_libsvm
+    from tidemark.sources.samples import check_sample_lines, format_sample_line, with_dense_features
+
+    valid = check_sample_lines(read_table(spark, tiny_dir, "svm_lines")).valid.where(F.col("dataset") == "binary")
+    width = valid.agg(F.max("size")).first()[0]
+    path = os.path.join(scratch, "binary")
+    valid.select(format_sample_line(F.col("label"), F.col("indices"), F.col("values")).alias("value")).write.text(path)
+    back = scan_libsvm(spark, path, num_features=width).select("label", vector_to_array("features").alias("f"))
+    want = with_dense_features(valid, "f").select("label", "f")
+    assert sorted((r.label, tuple(r.f)) for r in back.collect()) == sorted((r.label, tuple(r.f)) for r in want.collect())
