@@ -3,7 +3,6 @@ shared working folder that jobs write tables, checkpoints and stream state to.""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,15 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
-        base = sc_dir.rstrip("/")
-        spark.conf.set("spark.checkpoint.dir", base)
-        return base
+        return sc_dir.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    base = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    return base
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
