@@ -18,7 +18,8 @@ from tidemark.llm.text import FOLDED, Texts, texts, windows
 
 BITS = 20  # features are hashed into 2**BITS weights
 MAX_TRAINING_ROWS = 20_000  # labelled documents to learn from, at most
-PASSES = 2
+UPDATES = 40_000  # documents that the model sees; few rows are passed over the more often
+MAX_PASSES = 20
 
 
 _LETTER = np.ones(256, bool)  # letters, digits and every byte of other scripts
@@ -83,7 +84,7 @@ def train(rows: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
         return np.zeros(1 << BITS), 0.0 if not len(rows) else float(4 * labels[0] - 2)
     model = Ftrl()
     found = [f for part in texts(pa.array([text for text, _ in rows], pa.string())) for f in feature_lists(part)]
-    for k in range(PASSES):
+    for k in range(min(MAX_PASSES, max(1, UPDATES // len(rows)))):
         for i in np.random.default_rng(k).permutation(len(rows)):
             model.learn(*found[i], rows[i][1])
     weights = model.weights(slice(None))
