@@ -57,3 +57,14 @@ def test_kfold_accuracy_folds(spark, tiny_dir):
     assert len(rows) == 20
     for r in rows:
         assert r.n_test == sizes[r.fold - 1] and 0.0 <= r.accuracy <= 1.0
+
+
+def test_no_show_curves_follow_their_laws(spark, tiny_dir):
+    curves = {}
+    for r in A.no_show_threshold_curves(spark, tiny_dir).collect():
+        curves.setdefault((r.model, r.metric), []).append((r.x, r.y))
+    assert len(curves) == 12
+    for model in A.NO_SHOW_MODELS:
+        precision, recall, roc = (sorted(curves[model, metric]) for metric in ("precision", "recall", "roc"))
+        assert [x for x, _ in precision] == [x for x, _ in recall] and len(roc) == len(recall) + 2
+        assert recall[0][1] == 1 and [y for _, y in roc] == sorted(y for _, y in roc)

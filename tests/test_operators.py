@@ -4,6 +4,7 @@ empty groups)."""
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -126,7 +127,9 @@ def test_naive_bayes_parameters(spark):
 
 def test_singular_values(spark):
     df = spark.createDataFrame([([3.0, 0.0],), ([0.0, 2.0],), ([4.0, 0.0],)], "dense array<double>")
-    assert np.allclose(singular_values(df, 2, k=3), [5.0, 2.0, 0.0])
+    df = df.select(array_to_vector("dense").alias("features"))
+    assert np.allclose(singular_values(df, k=3), [5.0, 2.0, 0.0])
+    assert singular_values(df.where("false"), k=2) == [0.0, 0.0]
 
 
 def test_itemsets_and_rules(spark):
@@ -224,3 +227,28 @@ def test_current_rating_merge_is_order_free_and_idempotent(spark):
     assert {(r.user_id, r.film_id): (r.rating, r.channel) for r in split.collect()} == want
     again = merge_ratings(one, batch)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_threshold_curves_count_ties_together(spark):
+    rows = [(0.9, 1.0), (0.5, 0.0), (0.5, 1.0), (0.1, 0.0)]
+    got = {}
+    for r in curves.threshold_curves(spark.createDataFrame(rows, "score double, label double")).collect():
+        got.setdefault(r.metric, []).append((r.x, round(r.y, 4)))
+    assert sorted(got["precision"]) == [(0.1, 0.5), (0.5, 0.6667), (0.9, 1.0)]
+    assert sorted(got["recall"]) == [(0.1, 1.0), (0.5, 1.0), (0.9, 0.5)]
+    assert sorted(got["roc"]) == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0), (1.0, 1.0)]
+
+
+def test_repeated_genre_codes_fail_even_in_a_count(spark):
+    from tidemark.sources.catalogue import genre_codes
+
+    codes = spark.createDataFrame([("a", 1), ("b", 1), ("", None)], "genre_name string, genre_code int")
+    with pytest.raises(Exception, match="repeated genre code"):
+        genre_codes(codes).count()
+
+
+def test_days_with_a_second_of_60_are_rejected(spark):
+    from tidemark.functions.text import parse_iso_utc_stamp
+
+    days = spark.createDataFrame([("2025-01-01T10:59:60Z",), ("2025-01-01T10:59:59Z",)], "d string")
+    assert [r.d is None for r in days.select(parse_iso_utc_stamp(F.col("d")).alias("d")).collect()] == [True, False]

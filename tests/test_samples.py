@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidemark.plans import samples as S
 from tidemark.sources.samples import check_sample_lines
 from tests.oracle import assert_same_rows, duck
@@ -172,12 +174,33 @@ def test_exported_lines_read_back_with_the_libsvm_reader(spark, tiny_dir, scratc
 
     from tidemark.sources import read_table
     from tidemark.sources.files import scan_libsvm
-    from tidemark.sources.samples import check_sample_lines, format_sample_line, with_dense_features
+    from tidemark.sources.samples import check_sample_lines, format_sample_line, with_vector_features
 
     valid = check_sample_lines(read_table(spark, tiny_dir, "svm_lines")).valid.where(F.col("dataset") == "binary")
     width = valid.agg(F.max("size")).first()[0]
     path = os.path.join(scratch, "binary")
     valid.select(format_sample_line(F.col("label"), F.col("indices"), F.col("values")).alias("value")).write.text(path)
     back = scan_libsvm(spark, path, num_features=width).select("label", vector_to_array("features").alias("f"))
-    want = with_dense_features(valid, "f").select("label", "f")
+    want = with_vector_features(valid).select("label", vector_to_array("features").alias("f"))
     assert sorted((r.label, tuple(r.f)) for r in back.collect()) == sorted((r.label, tuple(r.f)) for r in want.collect())
+
+
+def test_only_decimal_numbers_count(spark):
+    from tidemark.sources.samples import check_sample_lines, format_sample_line
+
+    # Made-up lines; Java would read the odd numbers of the first three.
+    lines = ["1 2:5d", "1f 2:5", "1 2:0x1p3", "1 2:5e-1", "0"]
+    raw = spark.createDataFrame([(k, "binary", line) for k, line in enumerate(lines)], "sample_id long, dataset string, line string")
+    checked = check_sample_lines(raw)
+    assert {r.sample_id for r in checked.quarantine.collect()} == {0, 1, 2}
+    text = checked.valid.select(format_sample_line(F.col("label"), F.col("indices"), F.col("values")).alias("t"))
+    assert {r.t for r in text.collect()} == {"1.0 2:0.5", "0.0"}
+
+
+def test_wide_samples_stay_sparse(spark):
+    from tidemark.sources.samples import check_sample_lines, with_vector_features
+
+    lines = [(k, "binary", f"1 {k + 1}:2.5 100000:1") for k in range(200)]
+    rows = with_vector_features(check_sample_lines(spark.createDataFrame(lines, "sample_id long, dataset string, line string")).valid)
+    vectors = {r.sample_id: r.features for r in rows.collect()}
+    assert vectors[7].size == 100_000 and vectors[7].indices.tolist() == [7, 99_999] and vectors[7].values.tolist() == [2.5, 1.0]

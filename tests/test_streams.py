@@ -3,6 +3,7 @@ import shutil
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from tidemark.plans import streams as S
 from tidemark.streaming.ratings import run_hourly_counts, run_rating_dedup
@@ -21,6 +22,20 @@ def test_matches_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), small_dir, sql)
 
 
+@pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
+def test_tables_stored_as_folders(spark, small_dir, scratch, job, sql):
+    """A table of several part files gives the same rows, and a second run finds the first one's work."""
+    for name in ("ratings", "baskets", "connections"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.option("maxRecordsPerFile", 20_000).parquet(f"{scratch}/{name}.parquet")
+    assert_same_rows(job(spark, scratch), small_dir, sql)
+    assert_same_rows(job(spark, scratch), small_dir, sql)
+
+
+def test_missing_sources_fail(spark, scratch):
+    with pytest.raises(AnalysisException):
+        S.rating_stream_dedup(spark, scratch)
+
+
 def _split_ratings(tables_dir, folder, parts=4):
     """Cut the rating table into ``parts`` files by arrival time, repeats kept."""
     os.makedirs(folder)
@@ -76,13 +91,13 @@ def test_scoring_streams(spark, small_dir):
     assert 0 < share < 0.05
 
 
-def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir, scratch):
     from tidemark.plans import appointments
 
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert_same_rows(S.rating_stream_hourly_counts(spark, small_dir), small_dir, S.RATING_STREAM_HOURLY_COUNTS_SQL)
+        assert_same_rows(S.rating_stream_hourly_counts(spark, small_dir, scratch), small_dir, S.RATING_STREAM_HOURLY_COUNTS_SQL)
         assert_same_rows(
             appointments.appointment_features(spark, small_dir), small_dir, appointments.APPOINTMENT_FEATURES_SQL
         )

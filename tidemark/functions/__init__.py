@@ -9,12 +9,12 @@ from tidemark.functions.text import (
     strip_whitespace,
 )
 from tidemark.functions.times import as_event_time, as_wall_clock, ntz_micros
-from tidemark.functions.vectors import dense_from_sparse, first_set_position
+from tidemark.functions.vectors import sparse_vector, first_set_position
 
 __all__ = [
     "as_event_time",
     "as_wall_clock",
-    "dense_from_sparse",
+    "sparse_vector",
     "distinct_tokens",
     "first_set_position",
     "ntz_micros",

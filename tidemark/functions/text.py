@@ -24,7 +24,7 @@ def distinct_tokens(line: Column) -> Column:
 def parse_iso_utc_stamp(c: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ssZ`` as a wall-clock ``timestamp_ntz``; null when the
     text has another shape or names an impossible date or time."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):([0-5]\d):([0-5]\d)Z$"
     parts = [F.regexp_extract(c, pattern, i).cast("int") for i in range(1, 7)]
     stamp = F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)"))
     return F.when(c.rlike(pattern), stamp)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def first_set_position(cols: Sequence[str]) -> Column:
@@ -13,11 +15,11 @@ def first_set_position(cols: Sequence[str]) -> Column:
     return (F.array_position(F.array(*[F.col(c).cast("double") for c in cols]), 1.0) - 1).cast("int")
 
 
-def dense_from_sparse(size: Column, indices: Column, values: Column) -> Column:
-    """A dense ``array<double>`` of length ``size`` from zero-based sorted ``indices``
-    and matching ``values``; absent entries are 0."""
-    lookup = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
-    )
+def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """An ML vector of width ``size`` from zero-based sorted ``indices`` and their ``values``.
+
+    Spark has no function for it. The vector type reads back from JSON, where it is a
+    record of type 0 (sparse) and these three, so the cost follows the entries, not the width."""
+    vector = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+    schema = T.StructType([T.StructField("v", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), schema)["v"]

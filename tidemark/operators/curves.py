@@ -76,6 +76,19 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
     return ends.unionByName(inner)
 
 
+def threshold_curves(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Precision, recall and ROC of one scored table from one pass: ``metric, x, y``."""
+    cum = cumulative_counts(scored, score, label)
+    points = [
+        ("precision", F.col("threshold"), _rate(F.col("tp"), F.col("tp") + F.col("fp"))),
+        ("recall", F.col("threshold"), _rate(F.col("tp"), F.col("p"))),
+        ("roc", _rate(F.col("fp"), F.col("n")), _rate(F.col("tp"), F.col("p"))),
+    ]
+    inner = cum.select(F.inline(F.array(*(F.struct(F.lit(m).alias("metric"), x.alias("x"), y.alias("y")) for m, x, y in points))))
+    ends = scored.sparkSession.createDataFrame([("roc", 0.0, 0.0), ("roc", 1.0, 1.0)], inner.schema)
+    return inner.union(ends)
+
+
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact trapezoid area under the ROC points (ties move together), as one row."""
     cum = cumulative_counts(scored, score, label)

@@ -151,8 +151,6 @@ def compact(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
     their parallelism. Coalescing adds no shuffle."""
     from pyspark import StorageLevel
 
-    n = df.count()
-    want = max(1, -(-n // rows_per_partition))
-    if want < df.rdd.getNumPartitions():
-        df = df.coalesce(want)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    want = max(1, -(-held.count() // rows_per_partition))  # the count fills the cache
+    return held.coalesce(want)

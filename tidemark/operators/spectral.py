@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,43 +28,12 @@ def pca_project(df: DataFrame, k: int = 20, features: str = "features", out: str
     return projected, pc * np.array(signs)
 
 
-def gram_matrix(df: DataFrame, size: int, column: str = "dense") -> np.ndarray:
-    """XᵀX of the ``array<double>`` column ``column`` (rows of width ``size``).
-
-    Each task multiplies its own Arrow batches with NumPy and emits the upper
-    triangle of its partial sum as (i, j, v) rows; the partials are added by a
-    grouped aggregate, so only the d x d result reaches the driver. Memory is O(d²) per task, which
-    suits a few thousand columns."""
-
-    upper_i, upper_j = np.triu_indices(size)
-
-    def partial(batches):
-        acc = np.zeros((size, size))
-        seen = False
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf[column].to_numpy()).astype(float)
-                acc += x.T @ x
-                seen = True
-        if seen:
-            yield pd.DataFrame({"i": upper_i, "j": upper_j, "v": acc[upper_i, upper_j]})
-
-    parts = df.select(column).mapInPandas(partial, "i int, j int, v double")
-    # Partial sums are combined map-side by the hash aggregate before the shuffle.
-    summed = parts.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    gram = np.zeros((size, size))
-    for r in summed.collect():
-        gram[r.i, r.j] = r.v
-        gram[r.j, r.i] = r.v
-    return gram
-
-
-def singular_values(df: DataFrame, size: int, k: int = 20, column: str = "dense") -> list[float]:
-    """Top ``k`` singular values of the uncentred matrix whose rows are ``column``:
-    square roots of the eigenvalues of XᵀX (negative round-off clamped to 0),
-    padded with 0 when the rank is below ``k``."""
-    if size == 0:
-        return [0.0] * k
-    eig = np.linalg.eigvalsh(gram_matrix(df, size, column))[::-1]
-    values = [float(np.sqrt(max(v, 0.0))) for v in eig[:k]]
-    return values + [0.0] * (k - len(values))
+def singular_values(df: DataFrame, k: int = 20, column: str = "features") -> list[float]:
+    """Top ``k`` singular values of the uncentred matrix whose rows are the ML vectors in
+    ``column``, padded with 0 when the rank is below ``k``. Wide matrices are multiplied with
+    vectors where their rows are, so no table of column pairs is made."""
+    rows = MLUtils.convertVectorColumnsFromML(df.select(column), column).persist()
+    matrix = RowMatrix(rows)
+    found = matrix.computeSVD(min(k, matrix.numCols())).s.toArray().tolist() if rows.take(1) else []
+    rows.unpersist()
+    return found + [0.0] * (k - len(found))

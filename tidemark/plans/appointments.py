@@ -8,7 +8,9 @@ parse as ``yyyy-MM-ddTHH:mm:ssZ`` wall-clock times (see
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from functools import reduce
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,13 +137,31 @@ def no_show_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(scored, by=["model"]).select("model", F.col("n").alias("n_test"), "accuracy")
 
 
+def no_show_threshold_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and ROC of the four models' raw scores on the held-out appointments.
+
+    The tree, naive Bayes and logistic regression score by their probability of a missed
+    appointment, the linear SVM by its margin. Rows: ``model, metric, x, y``."""
+    rows = no_show_rows(spark, tables_dir).withColumn("side", split_side(F.col("appointment_id")))
+    train = models.compact(rows.where(F.col("side") == "train"))
+    test = rows.where(F.col("side") == "test").persist()
+    fitted = models.fit_all([lambda n=n: _fit(n, train) for n in NO_SHOW_MODELS], parallelism=len(NO_SHOW_MODELS))
+    parts = []
+    for name, model in zip(NO_SHOW_MODELS, fitted, strict=True):
+        score = vector_to_array("rawPrediction" if name == "svm" else "probability")[1]
+        scored = model.transform(test).select(score.alias("score"), "label")
+        parts.append(curves.threshold_curves(scored).select(F.lit(name).alias("model"), "metric", "x", "y"))
+    return reduce(DataFrame.union, parts)
+
+
 def no_show_kfold_accuracy(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Accuracy of the four models on each of ``k`` contiguous folds of the
     appointments ordered by id, each trained on the other folds. All model and
     fold fits are independent and run concurrently."""
     rows = no_show_rows(spark, tables_dir)
     folded = cut_lineage(kfold_assign(rows, [F.col("appointment_id")], F.col("appointment_id"), k=k))
-    trains = {f: models.compact(folded.where(F.col("fold") != f)) for f in range(1, k + 1)}
+    folded = models.compact(folded)  # kept once; each training set is a filter over it
+    trains = {f: folded.where(F.col("fold") != f) for f in range(1, k + 1)}
     jobs = [(name, f) for f in range(1, k + 1) for name in NO_SHOW_MODELS]
     fitted = models.fit_all([lambda n=n, f=f: _fit(n, trains[f]) for n, f in jobs], parallelism=parallelism)
     scored = None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,45 +61,45 @@ def basket_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store_association_rules(
-    spark: SparkSession, tables_dir: str, min_baskets: int = 20, min_support: float = 0.4, min_confidence: float = 0.8
-) -> DataFrame:
-    """Rules mined separately within each store that has at least ``min_baskets``
-    baskets, each store with its own threshold ceil(0.4 N_s).
-
-    All stores are mined in one distributed FP-growth: every item is tagged with
-    its store ('<store> <item>'; tokens hold no spaces), so itemsets never mix
-    stores, and each basket keeps only items frequent in its own store. The
-    global count threshold is the smallest store threshold; itemsets are then
-    held to their own store's threshold. A hot store is therefore spread over
-    the FP-growth item partitions rather than mined in one task."""
+def store_itemsets(spark: SparkSession, tables_dir: str, min_baskets: int = 20, min_support: float = 0.4) -> DataFrame:
+    """Frequent itemsets of each store with at least ``min_baskets`` baskets: ``items``, ``freq`` and
+    ``n_baskets``, the store's basket count, against which support is measured.
+
+    Stores whose basket counts lie within a factor of two are mined in one distributed
+    FP-growth: every item is tagged with its store ('<store> <item>'; tokens hold no spaces), so
+    itemsets never mix stores, and a basket keeps only items frequent in its own store. The
+    threshold of a run is the smallest of its stores, at least half that of any, so
+    few surplus itemsets are mined; they are then held to their own store's threshold. A hot
+    store is spread over the item partitions rather than mined in one task."""
     baskets = basket_scan(spark, tables_dir).select("basket_id", "store_id", "items")
-    sizes = baskets.groupBy("store_id").agg(F.count(F.lit(1)).alias("n_s")).where(F.col("n_s") >= min_baskets)
-    sizes = sizes.withColumn("threshold", F.ceil(F.col("n_s") * min_support - F.lit(1e-9)).cast("long")).persist()
-    eligible = baskets.join(sizes, "store_id")
-    tokens = eligible.select("basket_id", "store_id", "threshold", F.explode("items").alias("item"))
-    frequent = tokens.groupBy("store_id", "item", "threshold").agg(F.count(F.lit(1)).alias("c")).where(
-        F.col("c") >= F.col("threshold")
-    ).select("store_id", "item")
-    kept = tokens.join(frequent, ["store_id", "item"]).groupBy("basket_id").agg(
+    sizes = baskets.groupBy("store_id").agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
+    sizes = sizes.withColumn("threshold", F.ceil(F.col("n_baskets") * min_support - F.lit(1e-9)).cast("long"))
+    sizes = sizes.withColumn("band", F.floor(F.log2("n_baskets")).cast("int"))
+    tokens = baskets.join(sizes, "store_id").select("basket_id", "store_id", "threshold", "band", F.explode("items").alias("item"))
+    frequent = tokens.groupBy("store_id", "item", "threshold").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= F.col("threshold"))
+    tagged = tokens.join(frequent.select("store_id", "item"), ["store_id", "item"]).groupBy("band", "basket_id").agg(
         F.collect_list(F.concat_ws(" ", F.col("store_id").cast("string"), F.col("item"))).alias("items")
-    )
-    # Baskets left with no frequent item still count towards N, as empty lists.
-    tagged = eligible.select("basket_id").join(kept, "basket_id", "left").select(
-        F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items")
     ).persist()
-    row = sizes.agg(F.min("threshold").alias("m")).first()
-    if row is None or row.m is None:
-        return spark.createDataFrame([], "store_id int, antecedent array<string>, consequent string, confidence double")
-    from pyspark.ml.fpm import FPGrowth
-
-    n = tagged.count()
-    model = FPGrowth(itemsCol="items", minSupport=I.support_for_count(row.m, n), minConfidence=0.0).fit(tagged)
-    sets = model.freqItemsets.select(
+    found = spark.createDataFrame([], "items array<string>, freq long")
+    # One run for each doubling of the store size, which no data can make many.
+    for band in sizes.groupBy("band").agg(F.min("threshold").alias("least")).collect():
+        some = tagged.where(F.col("band") == band.band)
+        if n := some.count():
+            model = FPGrowth(itemsCol="items", minSupport=I.support_for_count(band.least, n), minConfidence=0.0).fit(some)
+            found = found.unionByName(model.freqItemsets.select("items", F.col("freq").cast("long")))
+    tagged.unpersist()
+    sets = found.select(
         F.split(F.col("items")[0], " ", 2)[0].cast("int").alias("store_id"),
-        F.transform("items", lambda t: F.split(t, " ", 2)[1]).alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-    ).join(sizes, "store_id").where(F.col("freq") >= F.col("threshold"))
+        F.array_sort(F.transform("items", lambda t: F.split(t, " ", 2)[1])).alias("items"), "freq",
+    )
+    return sets.join(sizes, "store_id").where(F.col("freq") >= F.col("threshold")).select("store_id", "items", "freq", "n_baskets")
+
+
+def store_association_rules(
+    spark: SparkSession, tables_dir: str, min_baskets: int = 20, min_support: float = 0.4, min_confidence: float = 0.8
+) -> DataFrame:
+    """Rules among the frequent itemsets of each store's own baskets."""
+    sets = store_itemsets(spark, tables_dir, min_baskets, min_support)
     rules = I.rules_from_itemsets(sets.select("store_id", "items", "freq"), None, min_confidence, by=["store_id"])
     return rules.select("store_id", "antecedent", "consequent", "confidence")
 

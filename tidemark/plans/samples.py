@@ -21,7 +21,7 @@ from tidemark.operators.metrics import accuracy, regression_errors as errors_of
 from tidemark.operators.spectral import pca_project as project, singular_values
 from tidemark.session import run_dir
 from tidemark.sources import read_table
-from tidemark.sources.samples import check_sample_lines, format_sample_line, with_dense_features
+from tidemark.sources.samples import check_sample_lines, format_sample_line, with_vector_features
 from tidemark.sources.sinks import write_table
 
 
@@ -30,11 +30,9 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Valid samples of one dataset with dense ``dense`` arrays, an ML vector
-    ``features`` and the split ``side``."""
+    """Valid samples of one dataset with sparse ``features`` and the split ``side``."""
     rows = _valid(spark, tables_dir).where(F.col("dataset") == name)
-    rows = with_dense_features(rows, "dense")
-    return rows.withColumn("features", array_to_vector("dense")).withColumn("side", split_side(F.col("sample_id")))
+    return with_vector_features(rows).withColumn("side", split_side(F.col("sample_id")))
 
 
 def _train_test(spark, tables_dir, name):
@@ -161,8 +159,7 @@ def pca_tree_accuracy(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 def singular_spectrum(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Top ``k`` singular values of the uncentred matrix of binary sample vectors."""
     rows = _dataset(spark, tables_dir, "binary")
-    size = rows.agg(F.max("size")).first()[0] or 0
-    values = singular_values(rows, size, k, column="dense")
+    values = singular_values(rows, k)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "k int, singular_value double")
 
 

@@ -3,12 +3,17 @@ shared working folder that jobs write tables, checkpoints and stream state to.""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Keeps the state of streams on disk instead of in executor memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
     """A local session with the settings the jobs assume: UTC, AQE on, no web UI."""
     spark = (
@@ -18,6 +23,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tid
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
@@ -55,6 +61,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def resume_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over ``source`` under the shared folder, the same in every
+    run, so that a job that was stopped finds what it has done."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.md5(source.encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a reliable checkpoint in the shared folder and return the
     checkpointed frame: later jobs read it back instead of replaying its whole

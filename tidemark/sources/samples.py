@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import WHITESPACE, strip_whitespace
-from tidemark.functions.vectors import dense_from_sparse
+from tidemark.functions.vectors import sparse_vector
 from tidemark.sources.ratings import Checked
 from tidemark.sources.schemas import distinct_rows
 
-PAIR = r"^[0-9]+:[^:]+$"
+# Decimal numbers only: a cast alone would also take "5d", "1f" and hexadecimal forms.
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+PAIR = rf"^[0-9]+:{NUMBER}$"
 
 
 def _finite(x: F.Column) -> F.Column:
@@ -60,7 +62,7 @@ def parse_sample_lines(raw: DataFrame) -> DataFrame:
     )
     start = F.struct(F.lit(0).alias("prev"), F.lit(None).cast("string").alias("problem"))
     checked = F.aggregate(F.col("_pairs"), start, _pair_check)
-    problem = F.when(~_finite(F.col("label")), F.lit("label is not a number")).otherwise(checked["problem"])
+    problem = F.when(~F.col("_tokens")[0].rlike(f"^{NUMBER}$") | ~_finite(F.col("label")), F.lit("label is not a number")).otherwise(checked["problem"])
     return rows.select(
         "sample_id",
         "dataset",
@@ -89,20 +91,9 @@ def check_sample_lines(raw: DataFrame) -> Checked:
     return Checked(valid, quarantine)
 
 
-def with_dense_features(samples: DataFrame, out: str = "features") -> DataFrame:
-    """Add a dense ``array<double>`` of the row's width (absent entries 0)."""
-    size = F.col("size")
-    dense = F.when(size > 0, dense_from_sparse(size, F.col("indices"), F.col("values"))).otherwise(
-        F.array().cast("array<double>")
-    )
-    return samples.withColumn(out, dense)
-
-
 def with_vector_features(samples: DataFrame, out: str = "features") -> DataFrame:
-    """Add an ML vector column of the row's width, for the estimators."""
-    from pyspark.ml.functions import array_to_vector
-
-    return with_dense_features(samples, "_dense").withColumn(out, array_to_vector(F.col("_dense"))).drop("_dense")
+    """Add a sparse ML vector of the row's width, for the estimators."""
+    return samples.withColumn(out, sparse_vector(F.col("size"), F.col("indices"), F.col("values")))
 
 
 def format_sample_line(label: F.Column, indices: F.Column, values: F.Column) -> F.Column:
@@ -112,4 +103,4 @@ def format_sample_line(label: F.Column, indices: F.Column, values: F.Column) ->
         values,
         lambda v, k: F.concat((indices[k] + 1).cast("string"), F.lit(":"), v.cast("string")),
     )
-    return F.concat_ws(" ", label.cast("string"), F.array_join(pairs, " "))
+    return F.array_join(F.concat(F.array(label.cast("string")), pairs), " ")
