@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
@@ -53,8 +54,9 @@ class BytePairs:
         self._joins: dict[int, bool] = {}
 
     @classmethod
+    @lru_cache(maxsize=1)
     def read(cls, path: str) -> BytePairs:
-        """Read lines of a base64 token and its rank."""
+        """Read lines of a base64 token and its rank; a worker process reads a file once."""
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_bpe import chunks
 from tidemark.llm.graph import stored
 from tidemark.llm.remote_files import locate, written
 from tidemark.session import run_dir
@@ -33,7 +35,7 @@ from tidemark.session import run_dir
 MAGIC = b"TIDETOK1"
 BLOCK_IDS = 4096
 FITTING = 0.95  # share of a block's ids that its width must hold
-KEPT_CHUNKS = 400_000  # encoded pieces of text that a task remembers
+KEPT_CHUNKS = 500_000  # encoded words that a worker process remembers
 _HEAD = struct.Struct("<IIBI")
 _FOOT = struct.Struct("<QII8s")
 
@@ -120,21 +122,52 @@ class TokenReader:
         return np.concatenate(parts)
 
 
-def _write(folder: str, name: str, end_id: int):
-    """Encode the rows of a task in their order and write them to one file."""
+class Encoder:
+    """A byte-level tokenizer that remembers how words were encoded."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        from tidemark.llm.byte_bpe import chunks
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a space
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.kept: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words with a space before them: all at once, since each begins with the only token that opens with a space."""
+        plain = [word for word in words if word.split() == [word]]
+        ids = self._ids("".join(" " + word for word in plain))
+        at = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
+        if len(at) == len(plain) + 1:
+            data, at = ids.tobytes(), at.tolist()
+            self.kept.update(zip(plain, (data[a:b] for a, b in zip(at, at[1:], strict=False)), strict=True))
+        for word in words.difference(self.kept):
+            self.kept[word] = self._ids(" " + word).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        cut = [chunks(text) for text in texts]
+        if len(self.kept) > KEPT_CHUNKS:
+            self.kept.clear()
+        self._learn({word for _, *rest in cut for word in rest}.difference(self.kept))
+        return [np.frombuffer(b"".join([self._ids(first).tobytes(), *map(self.kept.__getitem__, rest)]), "<u4") for first, *rest in cut]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One for each worker process, which serves many tasks."""
+    return Encoder(path)
 
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.encode_special_tokens = True
-        kept: dict[str, np.ndarray] = {}
 
-        def encode(some: list[str]) -> list[np.ndarray]:
-            return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+def _write(folder: str, name: str, end_id: int):
+    """Encode the rows of a task in their order and write them to one file."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(SparkFiles.get(name))
         part = TaskContext.get().partitionId()
         path, at = f"{folder}/tokens-{part:05d}.bin", 0
         with written(path) as out:
@@ -142,14 +175,9 @@ def _write(folder: str, name: str, end_id: int):
             for batch in batches:
                 for low in range(0, len(batch), 200):
                     rows = batch.slice(low, 200)
-                    cut = [chunks(text) for text in pc.fill_null(rows.column(1), "").to_pylist()]
-                    if len(kept) > KEPT_CHUNKS:
-                        kept.clear()
-                    new = list({chunk for _, *rest in cut for chunk in rest}.difference(kept))
-                    kept.update(zip(new, encode([" " + chunk for chunk in new]), strict=True))
                     counts = []
-                    for first, (_, *rest) in zip(encode([first for first, *_ in cut]), cut, strict=True):
-                        ids = np.concatenate([first, *map(kept.__getitem__, rest), np.array([end_id], np.uint32)])
+                    for ids in encoder.encode(pc.fill_null(rows.column(1), "").to_pylist()):
+                        ids = np.append(ids, np.uint32(end_id))
                         writer.write(ids)
                         counts.append(len(ids))
                     ends = at + np.cumsum(counts)
