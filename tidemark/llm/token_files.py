@@ -35,7 +35,7 @@ from tidemark.session import run_dir
 MAGIC = b"TIDETOK1"
 BLOCK_IDS = 4096
 FITTING = 0.95  # share of a block's ids that its width must hold
-KEPT_CHUNKS = 500_000  # encoded words that a worker process remembers
+KEPT_CHUNKS = 1_500_000  # encoded words that a worker process remembers
 _HEAD = struct.Struct("<IIBI")
 _FOOT = struct.Struct("<QII8s")
 
