@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # The split pattern published with the vocabulary: contractions, then runs of letters,
 # numbers or other signs with at most one space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_CHUNKS = 400_000  # encoded chunks that a task remembers
+KEPT_CHUNKS = 400_000  # encoded chunks that a worker process remembers
 _JOINED = regex.compile(r"\s \s|\s $")
 
 
@@ -52,6 +52,7 @@ class BytePairs:
         self._split = regex.compile(SPLIT)
         self._halves: dict[int, tuple[int, int]] = {}
         self._joins: dict[int, bool] = {}
+        self.kept: dict[str, np.ndarray] = {}  # encoded chunks
 
     @classmethod
     @lru_cache(maxsize=1)
@@ -172,7 +173,7 @@ def _ids(tokens: list[int]) -> np.ndarray:
 def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs.read(SparkFiles.get(name))
-        kept: dict[str, np.ndarray] = {}
+        kept = pairs.kept
         for batch in batches:
             rows = batch.column(batch.num_columns - 1)
             for at in range(0, len(rows), 200):
