@@ -104,24 +104,15 @@ def store_association_rules(
     return rules.select("store_id", "antecedent", "consequent", "confidence")
 
 
-def approx_frequent_items(spark: SparkSession, tables_dir: str, min_share: float = 0.01, slack: float = 0.1) -> DataFrame:
+def approx_frequent_items(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Items found in at least ``min_share`` of baskets, with basket counts.
 
-    One pass of Spark's frequent-items sketch (bounded counters per task) finds
-    every item above ``(1 - slack) * min_share`` of the baskets, a candidate list
-    of bounded size; a second pass counts just those candidates exactly (the
-    list is broadcast), so the counts are exact and no per-item table of the
-    whole vocabulary is built."""
-    baskets = basket_scan(spark, tables_dir).select("items").persist()
-    occurrences = baskets.select(F.explode("items").alias("item"))
-    stats = baskets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("m")).first()
-    n, m = stats.n, stats.m or 0
-    if n == 0 or m == 0:
-        return spark.createDataFrame([], "item string, n_baskets bigint")
-    support = min(1.0, (1 - slack) * min_share * n / m)
-    candidates = occurrences.freqItems(["item"], support).select(F.explode("item_freqItems").alias("item"))
-    counted = occurrences.join(F.broadcast(candidates), "item").groupBy("item").agg(F.count(F.lit(1)).alias("n_baskets"))
-    return counted.where(F.col("n_baskets") >= F.lit(math.ceil(min_share * n - 1e-9)))
+    The counts are exact: each task adds up its own items before the shuffle, so what
+    moves is one row for an item and task, however common the item or long the baskets."""
+    baskets = basket_scan(spark, tables_dir)
+    least = math.ceil(min_share * baskets.count() - 1e-9)
+    counted = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_baskets"))
+    return counted.where(F.col("n_baskets") >= least)
 
 
 # What each job returns, stated in SQL (DuckDB dialect) over the raw tables; the tests compare the jobs with it.

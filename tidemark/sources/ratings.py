@@ -26,14 +26,17 @@ def rating_problem(rating: F.Column) -> F.Column:
     )
 
 
+def accepted_ratings(raw: DataFrame) -> DataFrame:
+    """Rows whose rating is one of 1..5, repeated rows included. The scan takes this filter."""
+    return raw.where(F.col("rating").isin(*VALID_RATINGS)).select(*RATING_COLUMNS)
+
+
 def check_ratings(raw: DataFrame) -> Checked:
     """Split raw rating events into valid ratings, each distinct row once, and
     rejected rows with a reason. Rows equal in every column count once; a
     re-rating of the same film at another time is a separate row."""
-    raw = raw.select(*RATING_COLUMNS).withColumn("_problem", rating_problem(F.col("rating")))
-    valid = raw.where(F.col("_problem").isNull()).drop("_problem").distinct()
-    quarantine = raw.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-    return Checked(valid, quarantine)
+    reasons = raw.select(*RATING_COLUMNS, rating_problem(F.col("rating")).alias("reason"))
+    return Checked(accepted_ratings(raw).distinct(), reasons.where("reason is not null"))
 
 
 def valid_ratings(raw: DataFrame) -> DataFrame:

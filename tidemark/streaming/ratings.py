@@ -37,12 +37,12 @@ def run_current_rating_merge(
     """
     from tidemark.plans.ratings import current_rating_rank
     from tidemark.operators.merge import latest_per_key
-    from tidemark.sources.ratings import valid_ratings
+    from tidemark.sources.ratings import accepted_ratings
 
     table = f"{target}/table"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_key(valid_ratings(batch), KEY, current_rating_rank(), RATING_COLUMNS)
+        winners = latest_per_key(accepted_ratings(batch), KEY, current_rating_rank(), RATING_COLUMNS)
         winners.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             read_current_ratings(spark, table, upto=batch_id).write.mode("overwrite").parquet(
