@@ -19,12 +19,10 @@ SLICE_BYTES = 1 << 20  # texts are taken together up to this size; a longer one
 _INK = np.ones(256, bool)
 _INK[[9, 10, 11, 12, 13, 32]] = False
 _BYTE = np.random.default_rng(17).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# What each byte adds to a hash: as it is, with A-Z as a-z, and with any digit as 0 as well.
+# What each byte adds to a hash: as it is, and with A-Z as a-z.
 EXACT = _BYTE
 FOLDED = _BYTE.copy()
 FOLDED[65:91] = _BYTE[97:123]
-LOOSE = FOLDED.copy()
-LOOSE[49:58] = _BYTE[48]
 _BASE = 0x9E3779B97F4A7C15
 
 
