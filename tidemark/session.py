@@ -8,7 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 # Keeps the state of streams on disk instead of in executor memory.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,10 +61,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def resume_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of ``job`` over ``source`` under the shared folder, the same in every
-    run, so that a job that was stopped finds what it has done."""
-    return f"{shared_dir(spark)}/{job}/{hashlib.md5(source.encode()).hexdigest()[:12]}"
+def resume_dir(spark: SparkSession, job: str, table: str, grows: bool = True) -> str:
+    """The folder of ``job`` over ``table`` under the shared folder, the same in every
+    run, so that a job that was stopped finds what it has done.
+
+    A table in a single file can only change by being rewritten, and then a new folder is
+    due. A folder of files grows by new ones, which the job takes up; if it no longer
+    ``grows``, any change to its files starts a new folder."""
+    files = spark.read.format("binaryFile").load(table).select("path", "length", "modificationTime")
+    if grows:
+        files = files.where(F.col("path").endswith("/" + table.rstrip("/").rsplit("/", 1)[-1]))
+    state = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return f"{shared_dir(spark)}/{job}/{hashlib.md5(f'{table} {state}'.encode()).hexdigest()[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
