@@ -21,7 +21,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float | np.floating):
         if math.isnan(v):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import split_side
 from tidemark.functions.times import ntz_micros
 from tidemark.operators import curves, models
+from tidemark.operators.history import known_before
 from tidemark.operators.splits import kfold_assign
 from tidemark.operators.metrics import accuracy
 from tidemark.session import cut_lineage, run_dir
@@ -45,6 +46,20 @@ def appointment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features_of(_clean(spark, tables_dir))
 
 
+def appointment_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each patient had come or not come to earlier appointments when this one was booked.
+
+    Only appointments of days before the booking day count, as the outcome of others was not known yet."""
+    clean = _clean(spark, tables_dir).select(
+        "appointment_id", "patient_id", F.to_date("scheduled_at").alias("booked"), F.to_date("appointment_at").alias("held"), "label"
+    )
+    past = known_before(clean, "patient_id", "booked", "held", "label")
+    return past.select(
+        "appointment_id", "patient_id", F.col("n_past").cast("long"), F.col("n_hits").cast("long").alias("n_missed"),
+        F.date_diff("booked", "last_known").alias("days_since_last"),
+    )
+
+
 def keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training or test side of each clean appointment: hash of the id, seed 11, 80/20."""
     return _clean(spark, tables_dir).select("appointment_id", split_side(F.col("appointment_id")).alias("side"))
@@ -191,6 +206,14 @@ WHERE age >= 0 AND try_strptime(scheduled_day, {_STAMP}) IS NOT NULL
 
 APPOINTMENT_INGEST_SQL = CLEAN_APPOINTMENTS_SQL
 
+APPOINTMENT_HISTORY_FEATURES_SQL = f"""
+WITH c AS (SELECT appointment_id, patient_id, scheduled_at::DATE AS booked, appointment_at::DATE AS held, label FROM ({APPOINTMENT_INGEST_SQL}))
+SELECT a.appointment_id, a.patient_id, count(p.held) AS n_past, count(*) FILTER (p.label = 1) AS n_missed,
+       CAST(a.booked - max(p.held) AS INTEGER) AS days_since_last
+FROM c a LEFT JOIN c p ON p.patient_id = a.patient_id AND p.appointment_id <> a.appointment_id AND p.held < a.booked
+GROUP BY a.appointment_id, a.patient_id, a.booked
+"""
+
 APPOINTMENT_FEATURES_SQL = f"""
 WITH c AS ({CLEAN_APPOINTMENTS_SQL})
 SELECT appointment_id, CAST(label AS DOUBLE) AS label,
