@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 
 def support_for_count(min_count: int, n: int) -> float:
     """A support fraction that Spark turns back into exactly ``min_count``
@@ -73,3 +76,29 @@ def association_rules(model, min_confidence: float = 0.8) -> DataFrame:
 def rule_text(antecedent, consequent):
     """'[a, b] => [c]'."""
     return F.concat(F.lit("["), F.array_join(antecedent, ", "), F.lit("] => ["), consequent, F.lit("]"))
+
+
+def predicted_items(baskets: DataFrame, rules: DataFrame, basket: str = "basket_id") -> DataFrame:
+    """The items that ``rules`` predict for each basket and that it lacks: ``basket``, ``item`` and the highest ``confidence``.
+
+    ``rules`` have an ``antecedent``, sorted by code point and held whole by the baskets that they apply to, a ``consequent`` and
+    their ``confidence``. Only items of rules matter, so baskets that hold the same ones are looked at once. Antecedents are
+    matched item by item: a set of items meets only the rules whose first items it holds, so no table
+    of all rules for all baskets is made. The items of the rules travel in the plan. All of them are frequent, so there are at most as many
+    as a mean basket holds, divided by the least support.
+    """
+    rules = cut_lineage(rules.select("antecedent", "consequent", "confidence"))
+    named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item")).distinct().collect()
+    of_rules = F.array(*[F.lit(r.item) for r in named]).cast("array<string>")
+    held = baskets.select(basket, F.array_sort(F.array_intersect("items", of_rules)).alias("held"))
+
+    place = F.explode(F.sequence(F.lit(1), F.size("antecedent"))).alias("n")
+    steps = rules.select("antecedent", place).select(F.expr("slice(antecedent, 1, n - 1)").alias("matched"), F.expr("antecedent[n - 1]").alias("item")).distinct()
+    matches = [held.select("held").distinct().withColumn("matched", F.array().cast("array<string>"))]
+    for _ in range(rules.agg(F.max(F.size("antecedent"))).first()[0] or 0):
+        further = matches[-1].select("held", "matched", F.explode(F.expr("filter(held, i -> i > coalesce(try_element_at(matched, -1), ''))")).alias("item"))
+        longer = further.join(steps, ["matched", "item"]).select("held", F.array_append("matched", F.col("item")).alias("matched"))
+        matches.append(cut_lineage(longer))
+    applying = reduce(DataFrame.unionAll, matches).withColumnRenamed("matched", "antecedent").join(rules, "antecedent")
+    lacking = applying.where(~F.array_contains("held", F.col("consequent"))).groupBy("held", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+    return held.join(lacking, "held").select(basket, "item", "confidence")

@@ -49,6 +49,12 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.association_rules(model, 0.8)
 
 
+def basket_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items to offer to each basket: those that the confident rules predict and that it lacks."""
+    baskets = basket_scan(spark, tables_dir).select("basket_id", "items")
+    return I.predicted_items(baskets, association_rules(spark, tables_dir))
+
+
 def basket_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mine once; write the large itemsets and the rules (with their text) as
     tables; return the rules."""
@@ -149,6 +155,12 @@ FROM r JOIN f a ON a.items = r.antecedent JOIN f one ON one.items = [r.consequen
 WHERE r.fs / a.freq >= 0.8
 """
 
+BASKET_SUGGESTIONS_SQL = f"""
+SELECT b.basket_id, r.consequent AS item, max(r.confidence) AS confidence
+FROM ({CLEAN_BASKETS_SQL}) b JOIN ({ASSOCIATION_RULES_SQL}) r ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent)
+GROUP BY ALL
+"""
+
 BASKET_RULES_REPORT_SQL = f"""
 SELECT antecedent, consequent, confidence, '[' || array_to_string(antecedent, ', ') || '] => [' || consequent || ']' AS rule
 FROM ({ASSOCIATION_RULES_SQL})
