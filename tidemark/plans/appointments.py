@@ -24,6 +24,8 @@ from tidemark.session import cut_lineage, run_dir
 from tidemark.sources import read_table
 from tidemark.sources.appointments import appointment_features as features_of
 from tidemark.sources.appointments import check_appointments, clean_appointments
+from tidemark.sources.files import scan_typed_csv
+from tidemark.sources.schemas import APPOINTMENTS
 from tidemark.sources.sinks import write_table
 
 
@@ -41,6 +43,14 @@ def appointment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_appointment_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Raw appointment records from comma-separated exports, typed and otherwise as written. Records that do not fit the types are
+    written to a quarantine table with a reason."""
+    checked = scan_typed_csv(spark, path, APPOINTMENTS)
+    write_table(checked.quarantine, f"{run_dir(spark, 'appointment_exports')}/quarantine")
+    return checked.valid
+
+
 def appointment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and the 16 model features of each clean appointment."""
     return features_of(_clean(spark, tables_dir))
