@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -80,6 +81,19 @@ def test_dedup_and_counts_survive_a_restart(spark, small_dir, scratch):
     assert late.count() == want_late
 
 
+def test_repeats_and_first_copies_may_arrive_at_any_time(spark, scratch):
+    """Ratings made up for the test: old ones that first arrive last, and copies that lie months apart."""
+    schema = "user_id long, film_id long, rating double, rated_at timestamp_ntz, received_at timestamp_ntz, channel string"
+    days = [dt.datetime(2025, month, 1) for month in (6, 1, 6, 1, 3)]
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    for day in days:
+        rows = [(1, 2, 3.0, day, day, None), (1, 2, 9.0, day, day, "web"), (1, 2, 3.0, day, day, None)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        got = run_rating_dedup(spark, source, target, max_files=1)
+    assert sorted(r.received_at for r in got.collect()) == sorted(set(days))
+    assert spark.read.parquet(f"{target}/quarantine").where("reason = 'rating out of range'").count() == len(days)
+
+
 def test_scoring_streams(spark, small_dir):
     scored = S.appointment_stream_scoring(spark, small_dir).collect()
     ids = duck(small_dir, "SELECT count(DISTINCT appointment_id) AS n FROM appointments WHERE age >= 0").n[0]

@@ -3,13 +3,13 @@ side output, and the current-rating merge."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.sources.ratings import RATING_COLUMNS, rating_problem
+from tidemark.sources.ratings import RATING_COLUMNS, accepted_ratings, rating_problem
 from tidemark.sources.schemas import RATINGS
+from tidemark.streaming.batches import read_batches, write_batches
 from tidemark.streaming.files import table_stream
 from tidemark.functions.times import as_event_time, as_wall_clock
 
@@ -19,108 +19,40 @@ def rating_stream(spark: SparkSession, source: str, max_files: int | None = None
     return table_stream(spark, source, RATINGS, max_files)
 
 
-def run_current_rating_merge(
-    spark: SparkSession, source: str, target: str, max_files: int | None = None, compact_every: int = 20
-) -> DataFrame:
-    """Merge every micro-batch of rating events into the current-rating table
-    keyed by (user_id, film_id), merge-on-read.
-
-    Batch ``b`` writes only its own per-key winners to ``changes/batch=b``
-    (overwrite, so a replay after a failure rewrites the same rows), and every
-    ``compact_every`` batches the table so far is compacted into
-    ``base/upto=b``. The current table is the preferred row per key over the
-    newest base and the later change folders; because the preference is a total
-    order, the result does not depend on how the events were cut into batches,
-    and merging a batch again changes nothing. The stream checkpoint records
-    finished batches, so a restart resumes after the last one. Each batch costs
-    writes in proportion to the batch, not to the table.
-    """
-    from tidemark.plans.ratings import current_rating_rank
-    from tidemark.operators.merge import latest_per_key
-    from tidemark.sources.ratings import accepted_ratings
-
-    table = f"{target}/table"
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_key(accepted_ratings(batch), KEY, current_rating_rank(), RATING_COLUMNS)
-        winners.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            read_current_ratings(spark, table, upto=batch_id).write.mode("overwrite").parquet(
-                f"{table}/base/upto={batch_id}"
-            )
-
-    query = (
-        rating_stream(spark, source, max_files)
-        .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_current_ratings(spark, table)
+def run_current_rating_merge(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
+    """Each user's current rating of each film, from rating events that arrive over time.
 
+    Every batch adds its own current ratings to one table, and reading takes the preferred one of each user and film. The preference is
+    a total order, so it does not matter how the events were cut into batches. See ``write_batches`` for stops and restarts."""
+    from tidemark.operators.merge import latest_per_key
+    from tidemark.plans.ratings import current_rating_rank
 
-KEY = ["user_id", "film_id"]
-
+    def current(ratings: DataFrame) -> DataFrame:
+        return latest_per_key(ratings, ["user_id", "film_id"], current_rating_rank(), RATING_COLUMNS)
 
-def read_current_ratings(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    """The current-rating table: newest base plus the change folders after it
-    (up to batch ``upto``), reduced to the preferred row per key."""
-    from tidemark.plans.ratings import current_rating_rank
-    from tidemark.operators.merge import latest_per_key
+    write_batches(rating_stream(spark, source, max_files), target, {"table": (RATINGS, lambda batch, _: current(accepted_ratings(batch)))})
+    return current(read_batches(spark, f"{target}/table", RATINGS))
 
-    bases = [b for b in _folder_ids(spark, f"{table}/base", "upto") if upto is None or b <= upto]
-    base = max(bases) if bases else None
-    changes = [
-        b for b in _folder_ids(spark, f"{table}/changes", "batch")
-        if (base is None or b > base) and (upto is None or b <= upto)
-    ]
-    paths = ([f"{table}/base/upto={base}"] if base is not None else []) + [f"{table}/changes/batch={b}" for b in changes]
-    if not paths:
-        return spark.createDataFrame([], RATINGS).select(*RATING_COLUMNS)
-    rows = spark.read.schema(RATINGS).parquet(*paths)
-    return latest_per_key(rows, KEY, current_rating_rank(), RATING_COLUMNS)
 
+def run_rating_dedup(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
+    """Add each valid rating exactly once to ``<target>/ratings``, and invalid ones (null or out of range) with a reason to
+    ``<target>/quarantine``.
 
-def _folder_ids(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """Ids of the committed ``<key>=<id>`` sub-folders of ``folder``."""
-    from pyspark.errors import AnalysisException
+    A batch adds the rows that the table does not hold yet, so repeats are found however far apart they arrive, and no rating is
+    lost for being late. Repeats are alike in their time of arrival too, so only the part of the table is read that
+    lies between the first and the last arrival of the batch. Returns the valid ratings."""
+    rejected = T.StructType([*RATINGS.fields, T.StructField("reason", T.StringType())])
 
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return []
-    pattern = re.compile(rf"/{key}=(\d+)/")
-    return sorted({int(m.group(1)) for m in (pattern.search(f) for f in files) if m})
+    def unseen(batch: DataFrame, table: DataFrame) -> DataFrame:
+        valid = accepted_ratings(batch)
+        first, last = valid.agg(F.min("received_at"), F.max("received_at")).first()
+        return valid.subtract(table.where(F.col("received_at").between(first, last)).select(*RATING_COLUMNS))
 
+    def invalid(batch: DataFrame, _: DataFrame) -> DataFrame:
+        return batch.withColumn("reason", rating_problem(F.col("rating"))).where("reason is not null")
 
-def run_rating_dedup(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
-    """Append each valid rating exactly once to a parquet table, and invalid
-    ones (null or out-of-range) to a quarantine table with a reason.
-
-    Resent copies are identical in every column, received_at included, so the
-    de-duplication key carries the event time and its state is dropped once the
-    watermark (one day behind the newest arrival) passes; the file sinks'
-    commit logs and the checkpoints make the output exactly once across
-    restarts. Returns the valid table as committed."""
-    stream = rating_stream(spark, source, max_files).withColumn("reason", rating_problem(F.col("rating")))
-    valid = (
-        stream.where(F.col("reason").isNull())
-        .select(*RATING_COLUMNS, as_event_time(F.col("received_at")).alias("_arrival"))
-        .withWatermark("_arrival", "1 day")
-        .dropDuplicates([*RATING_COLUMNS, "_arrival"])
-        .drop("_arrival")
-    )
-    bad = stream.where(F.col("reason").isNotNull())
-    queries = [
-        valid.writeStream.format("parquet").option("path", f"{target}/ratings")
-        .option("checkpointLocation", f"{target}/checkpoint/ratings").trigger(availableNow=True).start(),
-        bad.writeStream.format("parquet").option("path", f"{target}/quarantine")
-        .option("checkpointLocation", f"{target}/checkpoint/quarantine").trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.schema(RATINGS).parquet(f"{target}/ratings").select(*RATING_COLUMNS)
+    write_batches(rating_stream(spark, source, max_files), target, {"ratings": (RATINGS, unseen), "quarantine": (rejected, invalid)})
+    return read_batches(spark, f"{target}/ratings", RATINGS)
 
 
 LATE_AFTER = "6 hours"
