@@ -1,4 +1,7 @@
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import appointments as A
 from tests.oracle import assert_same_rows, duck
@@ -59,6 +62,26 @@ def test_kfold_accuracy_folds(spark, tiny_dir):
         assert r.n_test == sizes[r.fold - 1] and 0.0 <= r.accuracy <= 1.0
 
 
+@pytest.fixture(scope="module")
+def predictable(spark, tiny_dir):
+    """Appointments with outcomes made up for the tests: everyone over 40 misses theirs."""
+    folder = tempfile.mkdtemp(prefix="tidemark-scratch-")
+    outcome = F.when(F.col("age") > 40, "Yes").otherwise("No")
+    spark.read.parquet(f"{tiny_dir}/appointments.parquet").withColumn("no_show", outcome).write.parquet(f"{folder}/appointments.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [A.no_show_model_comparison, A.no_show_kfold_accuracy])
+def test_models_learn_a_clear_outcome(spark, predictable, job):
+    """The linear SVM, which is trained on unscaled features, need only beat the commonest outcome on average."""
+    missed = A.no_show_rows(spark, predictable).agg(F.avg("label")).first()[0]
+    found = {}
+    for r in job(spark, predictable).collect():
+        found.setdefault(r.model, []).append(r.accuracy)
+    assert min(min(found[m]) for m in ("tree", "naive_bayes", "logistic")) > 0.9
+    assert sum(found["svm"]) / len(found["svm"]) > max(missed, 1 - missed)
+
+
 def test_no_show_curves_follow_their_laws(spark, tiny_dir):
     curves = {}
     for r in A.no_show_threshold_curves(spark, tiny_dir).collect():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import split_unit
 from tidemark.functions.text import distinct_tokens, parse_day_month_year, parse_iso_utc_stamp
 from tidemark.functions.vectors import first_set_position
-from tidemark.operators import curves, models
+from tidemark.operators import curves, models, spectral
 from tidemark.operators.itemsets import association_rules, frequent_itemsets, mine
 from tidemark.operators.metrics import accuracy, regression_errors
 from tidemark.operators.ranking import with_positions
@@ -125,7 +125,9 @@ def test_naive_bayes_parameters(spark):
     assert np.allclose(np.exp(model.theta.toArray()), [[2 / 3, 1 / 3], [0.2, 0.8]])
 
 
-def test_singular_values(spark):
+@pytest.mark.parametrize("gram_width", [1, 2048])
+def test_singular_values(spark, monkeypatch, gram_width):
+    monkeypatch.setattr(spectral, "GRAM_WIDTH", gram_width)
     df = spark.createDataFrame([([3.0, 0.0],), ([0.0, 2.0],), ([4.0, 0.0],)], "dense array<double>")
     df = df.select(array_to_vector("dense").alias("features"))
     assert np.allclose(singular_values(df, k=3), [5.0, 2.0, 0.0])
@@ -175,8 +177,6 @@ def test_sorted_report_with_padding(spark):
 
 
 def test_code_table_rejects_repeats_and_unknown_flags(spark):
-    import pytest
-
     from tidemark.sources.catalogue import decode_genres, genre_codes
     from tidemark.sources.schemas import FILMS, GENRE_FLAGS
 

@@ -28,12 +28,22 @@ def pca_project(df: DataFrame, k: int = 20, features: str = "features", out: str
     return projected, pc * np.array(signs)
 
 
+GRAM_WIDTH = 2048  # up to this many columns, one pass sums up the products of all pairs (32 MB)
+
+
 def singular_values(df: DataFrame, k: int = 20, column: str = "features") -> list[float]:
     """Top ``k`` singular values of the uncentred matrix whose rows are the ML vectors in
-    ``column``, padded with 0 when the rank is below ``k``. Wide matrices are multiplied with
-    vectors where their rows are, so no table of column pairs is made."""
+    ``column``, padded with 0 when the rank is below ``k``. Matrices of more than ``GRAM_WIDTH`` columns are multiplied with
+    vectors where their rows are, again and again, so no table of column pairs is made."""
     rows = MLUtils.convertVectorColumnsFromML(df.select(column), column).persist()
     matrix = RowMatrix(rows)
-    found = matrix.computeSVD(min(k, matrix.numCols())).s.toArray().tolist() if rows.take(1) else []
+    if not rows.take(1):
+        found = []
+    elif matrix.numCols() <= GRAM_WIDTH:
+        squares = np.linalg.eigvalsh(matrix.computeGramianMatrix().toArray())[::-1][:k]
+        squares[squares <= squares[0] * matrix.numCols() * np.finfo(float).eps] = 0
+        found = np.sqrt(squares).tolist()
+    else:
+        found = matrix.computeSVD(min(k, matrix.numCols())).s.toArray().tolist()
     rows.unpersist()
     return found + [0.0] * (k - len(found))

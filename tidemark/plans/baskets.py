@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import itemsets as I
-from tidemark.session import run_dir
+from tidemark.session import cut_lineage, run_dir
 from tidemark.sources import read_table
 from tidemark.sources.baskets import scan_baskets
 from tidemark.sources.sinks import write_table
@@ -93,6 +93,7 @@ def store_itemsets(spark: SparkSession, tables_dir: str, min_baskets: int = 20,
         if n := some.count():
             model = FPGrowth(itemsCol="items", minSupport=I.support_for_count(band.least, n), minConfidence=0.0).fit(some)
             found = found.unionByName(model.freqItemsets.select("items", F.col("freq").cast("long")))
+    found = cut_lineage(found)  # mined only now, while the baskets are kept
     tagged.unpersist()
     sets = found.select(
         F.split(F.col("items")[0], " ", 2)[0].cast("int").alias("store_id"),
