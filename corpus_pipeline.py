@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.anomaly_rules import judge
 from tidemark.llm.byte_bpe import encode_texts
 from tidemark.llm.fuzzy_lines import drop_repeated_lines
-from tidemark.llm.graph import stored
+from tidemark.llm.graph import free_name, stored
 from tidemark.llm.mixing import weighted_mixture
 from tidemark.llm.ngram_jaccard import ngram_jaccard_groups
 
@@ -39,9 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take every document as often as the mixture of sources asks, which may be not at all."""
-    copies = weighted_mixture(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return taken.select(docs.columns)
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")  # some documents have no id, or share one
+    copies = weighted_mixture(numbered, row_column=row).where("copies > 0").select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return numbered.join(copies, row).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, count
 from os.path import commonprefix
 
 import numpy as np
@@ -23,10 +24,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.graph import free_name
+
 # The split pattern published with the vocabulary: contractions, then runs of letters,
 # numbers or other signs with at most one space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_CHUNKS = 400_000  # encoded chunks that a worker process remembers
+KEPT = 400_000  # encoded chunks, and encoded pieces, that a worker process remembers
 _JOINED = regex.compile(r"\s \s|\s $")
 
 
@@ -52,7 +55,7 @@ class BytePairs:
         self._split = regex.compile(SPLIT)
         self._halves: dict[int, tuple[int, int]] = {}
         self._joins: dict[int, bool] = {}
-        self.kept: dict[str, np.ndarray] = {}  # encoded chunks
+        self._pieces: dict[str, list[int]] = {}  # encoded before
 
     @classmethod
     @lru_cache(maxsize=1)
@@ -152,9 +155,12 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
-        split = [[piece.encode() for piece in self._split.findall(text)] for text in texts]
-        known = self.encode_pieces({piece for pieces in split for piece in pieces})
-        return [[token for piece in pieces for token in known[piece]] for pieces in split]
+        split = [self._split.findall(text) for text in texts]
+        if len(self._pieces) > KEPT:
+            self._pieces.clear()
+        new = {piece.encode(): piece for piece in set().union(*split).difference(self._pieces)}
+        self._pieces.update((new[piece], ids) for piece, ids in self.encode_pieces(new).items())
+        return [list(chain.from_iterable(map(self._pieces.__getitem__, pieces))) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -166,27 +172,50 @@ def vocabulary(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def _ids(tokens: list[int]) -> np.ndarray:
-    return np.array(tokens, np.int32)
+class Chunks:
+    """Encoded chunks of text, end to end, and the place of each. Chunks but the first of a text follow a space."""
+
+    def __init__(self, pairs: BytePairs):
+        self._pairs = pairs
+        self.clear()
+
+    def clear(self) -> None:
+        self._places: dict[str, int] = {}
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _add(self, lists: list[list[int]]) -> int:
+        """Put encodings at the end; returns the place of the first."""
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(lists), np.int32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([*map(len, lists)], dtype=np.int64)])
+        return len(self._ends) - 1 - len(lists)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        if len(self._ends) > KEPT:
+            self.clear()
+        cut = [chunks(text) for text in texts]
+        new = list(set().union(*(rest for _, *rest in cut)).difference(self._places))
+        self._places.update(zip(new, count(self._add(self._pairs.encode([" " + chunk for chunk in new])))))
+        start = self._add(self._pairs.encode([first for first, *_ in cut]))
+        places = np.fromiter(chain.from_iterable(chain([first], map(self._places.__getitem__, rest)) for first, (_, *rest) in zip(count(start), cut)), np.int64)
+        sizes = self._ends[places + 1] - self._ends[places]
+        ends = np.cumsum(sizes)
+        ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._ends[places] - ends + sizes, sizes)]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends)[np.cumsum([0, *map(len, cut)])], pa.int32()), pa.array(ids))
+
+
+@lru_cache(maxsize=1)
+def _chunks(path: str) -> Chunks:
+    return Chunks(BytePairs.read(path))
 
 
 def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.read(SparkFiles.get(name))
-        kept = pairs.kept
+        known = _chunks(SparkFiles.get(name))
         for batch in batches:
             rows = batch.column(batch.num_columns - 1)
             for at in range(0, len(rows), 200):
-                some = rows.slice(at, 200)
-                cut = [chunks(text) for text in pc.fill_null(some, "").to_pylist()]
-                if len(kept) > KEPT_CHUNKS:
-                    kept.clear()
-                new = list({chunk for _, *rest in cut for chunk in rest}.difference(kept))
-                kept.update(zip(new, map(_ids, pairs.encode([" " + chunk for chunk in new])), strict=True))
-                starts = map(_ids, pairs.encode([first for first, *_ in cut]))
-                ids = [np.concatenate([start, *map(kept.__getitem__, rest)]) for start, (_, *rest) in zip(starts, cut, strict=True)]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                encoded = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                encoded = known.encode(pc.fill_null(rows.slice(at, 200), "").to_pylist())
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, 200) for c in batch.columns[:-1]), encoded], names=[*batch.schema.names[:-1], "token_ids"])
 
     return run
@@ -194,15 +223,14 @@ def _encode(name: str):
 
 def _decode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.read(SparkFiles.get(name))
+        tokens = pa.array(BytePairs.read(SparkFiles.get(name)).tokens, pa.binary())
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("token_ids"))
             for at in range(0, len(ids), 200):
                 some = ids.slice(at, 200)
                 borders = np.cumsum([0, *pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)])
-                flat = some.flatten().to_numpy(zero_copy_only=False).tolist()
-                texts = [pairs.decode(flat[a:b]) for a, b in zip(borders[:-1], borders[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, 200) for c in batch.columns), pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+                taken = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), tokens.take(some.flatten()))
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, 200) for c in batch.columns), pc.binary_join(taken, b"")], names=[*batch.schema.names, "decoded"])
 
     return run
 
@@ -219,8 +247,8 @@ def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text") -> Data
     """
     name = vocabulary(docs.sparkSession, ranks)
     others = [docs[c] for c in docs.columns if c not in (text_column, "token_ids")]
-    rows = docs.select(*others, docs[text_column].cast("string").alias("_text"))
-    return rows.mapInArrow(_encode(name), ", ".join(filter(None, [_types(rows.drop("_text")), "token_ids array<int>"])))
+    rows = docs.select(*others, docs[text_column].cast("string").alias(free_name(docs, "_text")))
+    return rows.mapInArrow(_encode(name), ", ".join(filter(None, [_types(docs.select(*others)), "token_ids array<int>"])))
 
 
 def decode_tokens(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.session import run_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with more underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later jobs start from the
     files, whichever executors are lost."""

@@ -114,6 +114,7 @@ def copies_for_targets(docs: DataFrame, targets: DataFrame, seed: int = 11) -> D
     too much is made up by the smaller half of the words, so that a source misses its
     target by one small document. Documents without words are left out.
     """
+    targets = targets.where("source_size > 0")
     docs = docs.where("size > 0").withColumn("scale", F.floor(F.log2("size")))
     scales = docs.groupBy("source", "scale").agg(F.sum("size").alias("held"))
     scales = scales.withColumn("so_far", F.sum("held").over(Window.partitionBy("source").orderBy("scale")))
@@ -132,16 +133,17 @@ def copies_for_targets(docs: DataFrame, targets: DataFrame, seed: int = 11) -> D
 
 
 def weighted_mixture(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-                     weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+                     weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, row_column: str | None = None) -> DataFrame:
     """Mix ``docs`` to weighted shares of words.
 
     Sources in code-point order, null last, take ``weights`` in turn, and share ``share`` times all
     words; a source gives at most ``most`` times its own. Returns for every row the id, ``size``
     (words), ``source_size``, ``target`` and ``copies``, which is 0 for texts without words. Random
-    numbers hang on the ids, so repeated runs agree.
+    numbers hang on the ids, so repeated runs agree. To tell rows apart that have no id or share one, name
+    a ``row_column`` of distinct longs; it is returned as ``row``.
     """
     source = F.struct(F.col(source_column).alias("name"))  # a null source is a source like any other
-    row = F.monotonically_increasing_id()
+    row = F.col(row_column) if row_column else F.monotonically_increasing_id()
     sized = docs.select(F.col(id_column).alias("id"), source.alias("source"), word_count(F.col(text_column)).alias("size"), row.alias("row"))
     sized = stored(sized.withColumn("key", F.when(F.col("id").isNull(), F.col("row")).otherwise(F.xxhash64("id"))), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -151,7 +153,7 @@ def weighted_mixture(docs: DataFrame, id_column: str = "doc_id", source_column:
     targets = stored(target_sizes(sources.withColumn("weight", weight), total, most), "targets")
     return (
         sized.join(copies_for_targets(sized, targets), "row", "left").join(targets, "source")
-        .select(F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("copies", F.lit(0)).cast("long").alias("copies"))
+        .select(*(["row"] if row_column else []), F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("copies", F.lit(0)).cast("long").alias("copies"))
     )
 
 

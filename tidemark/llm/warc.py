@@ -151,9 +151,9 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     keyed = pages.select(F.col(id_column).alias("id"), F.sha2(html, 256).alias("digest")).where((F.octet_length(html) >= MIN_REVISIT_BYTES) & F.col("id").isNotNull())
     keyed = stored(keyed, "page-digests")
     first = keyed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
-    again = keyed.join(first, "digest").where("id != first").select("id", F.col("first").cast("string").alias("refers_to")).dropDuplicates(["id"])
-    rows = pages.join(again, pages[id_column] == again.id, "left").select(
-        pages[id_column].cast("string").alias("page"), pages[url_column].cast("string").alias("url"), pages[html_column].cast("string").alias("html"), "refers_to"
+    again = keyed.join(first, "digest").where("id != first").select("id", "digest", F.col("first").cast("string").alias("refers_to")).distinct()
+    rows = pages.join(again, (pages[id_column] == again.id) & (F.sha2(html, 256) == again.digest), "left").select(
+        pages[id_column].cast("string").alias("page"), pages[url_column].cast("string").alias("url"), pages[html_column].cast("string").alias("html"), again.refers_to
     )
     return stored(rows.mapInArrow(_write(folder, date), "path string, records long"), "archives")
 
