@@ -14,6 +14,11 @@ def strip_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\s\u000B]+|[\s\u000B]+$", "")
 
 
+def told_apart(c: Column) -> Column:
+    """The text with a mark before it, so that null can be a value of its own, ``null``, unlike any text."""
+    return F.coalesce(F.concat(F.lit("="), c), F.lit("null"))
+
+
 def distinct_tokens(line: Column) -> Column:
     """Distinct non-empty tokens of ``line`` split on runs of white space, in order
     of first appearance. Case is kept."""

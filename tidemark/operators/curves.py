@@ -10,12 +10,15 @@ counts over descending scores are then computed range by range
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import range_splits, with_running_totals
+from tidemark.session import cut_lineage
 
 
 def _rate(num, den):
@@ -107,6 +110,25 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     )
 
 
+def areas_under_roc(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """The exact area under the ROC curve of each group: ``by`` and ``area_under_roc``.
+
+    It is the share of pairs of a positive and a negative row in which the positive one scores higher, ties counting half, and 0.5
+    where a group lacks one of the classes. All groups are ordered together, range by range, so none is ordered in a single task."""
+    positive = (F.col(label) == 1).cast("long")
+    counts = scored.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(F.sum(positive).alias("pos"), F.sum(1 - positive).alias("neg"))
+    counts = cut_lineage(counts)
+    # One row for each group: a bounded table, so one task and a broadcast are safe.
+    before = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    groups = counts.groupBy(*by).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).withColumn("group", F.row_number().over(Window.orderBy(*by)))
+    groups = groups.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    size = F.signum("threshold") * F.log1p(F.abs("threshold"))
+    lead = 2 * F.col("group") + size / (1 + F.abs(size))  # ascends with the group, and with the score inside it
+    ranked = with_running_totals(counts.join(F.broadcast(groups), list(by)), [F.col("group"), F.col("threshold")], lead, {"upto": F.col("neg")})
+    halves = F.sum((F.col("pos") * (2 * (F.col("upto") - F.col("earlier")) - F.col("neg"))).cast("decimal(38,0)")).cast("double")
+    return ranked.groupBy(*by, "p", "n").agg(F.coalesce(F.try_divide(halves, 2.0 * F.col("p") * F.col("n")), F.lit(0.5)).alias("area_under_roc")).drop("p", "n")
+
+
 def binned_area_under_roc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
     """Area under ROC after grouping scores into at most ``bins`` ranges of
     consecutive values (boundaries from ``approxQuantile``).

@@ -11,19 +11,21 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import split_side
 from tidemark.functions.times import ntz_micros
 from tidemark.operators import curves, models
+from tidemark.operators.drift import drift
 from tidemark.operators.history import known_before
+from tidemark.operators.ranking import with_positions
 from tidemark.operators.splits import kfold_assign
 from tidemark.operators.metrics import accuracy
 from tidemark.session import cut_lineage, run_dir
 from tidemark.sources import read_table
 from tidemark.sources.appointments import appointment_features as features_of
-from tidemark.sources.appointments import check_appointments, clean_appointments
+from tidemark.sources.appointments import FEATURE_NAMES, check_appointments, clean_appointments, feature_columns
 from tidemark.sources.files import scan_typed_csv
 from tidemark.sources.schemas import APPOINTMENTS
 from tidemark.sources.sinks import write_table
@@ -70,6 +72,18 @@ def appointment_history_features(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+DRIFT_MEASURES = ["gender", "booked_hour", "age", "scholarship", "hypertension", "diabetes", "alcoholism", "sms_received"]
+
+
+def appointment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the appointments of each month have moved from all earlier ones, measure by measure: a sign that the
+    no-show models need training anew."""
+    clean = _clean(spark, tables_dir).withColumn("month", F.trunc("appointment_at", "month"))
+    features = dict(zip(FEATURE_NAMES, feature_columns(clean), strict=True))
+    measures = {name.replace("booked", "booking"): features[name] for name in DRIFT_MEASURES} | {"label": F.col("label")}
+    return drift(clean, "month", measures)
+
+
 def keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training or test side of each clean appointment: hash of the id, seed 11, 80/20."""
     return _clean(spark, tables_dir).select("appointment_id", split_side(F.col("appointment_id")).alias("side"))
@@ -162,23 +176,60 @@ def no_show_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(scored, by=["model"]).select("model", F.col("n").alias("n_test"), "accuracy")
 
 
+def _fit_no_show_models(spark: SparkSession, tables_dir: str) -> tuple[dict, DataFrame]:
+    """The four models by name, fitted on the same training rows, and the held-out rows."""
+    rows = no_show_rows(spark, tables_dir).withColumn("side", split_side(F.col("appointment_id")))
+    train = models.compact(rows.where(F.col("side") == "train"))
+    fitted = models.fit_all([lambda n=n: _fit(n, train) for n in NO_SHOW_MODELS], parallelism=len(NO_SHOW_MODELS))
+    return dict(zip(NO_SHOW_MODELS, fitted, strict=True)), rows.where(F.col("side") == "test")
+
+
+def _score(name: str) -> Column:
+    """A model's probability of a missed appointment, or the margin of the linear SVM."""
+    return vector_to_array("rawPrediction" if name == "svm" else "probability")[1]
+
+
 def no_show_threshold_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and ROC of the four models' raw scores on the held-out appointments.
 
     The tree, naive Bayes and logistic regression score by their probability of a missed
     appointment, the linear SVM by its margin. Rows: ``model, metric, x, y``."""
-    rows = no_show_rows(spark, tables_dir).withColumn("side", split_side(F.col("appointment_id")))
-    train = models.compact(rows.where(F.col("side") == "train"))
-    test = rows.where(F.col("side") == "test").persist()
-    fitted = models.fit_all([lambda n=n: _fit(n, train) for n in NO_SHOW_MODELS], parallelism=len(NO_SHOW_MODELS))
+    fitted, test = _fit_no_show_models(spark, tables_dir)
+    test = test.persist()
     parts = []
-    for name, model in zip(NO_SHOW_MODELS, fitted, strict=True):
-        score = vector_to_array("rawPrediction" if name == "svm" else "probability")[1]
-        scored = model.transform(test).select(score.alias("score"), "label")
+    for name, model in fitted.items():
+        scored = model.transform(test).select(_score(name).alias("score"), "label")
         parts.append(curves.threshold_curves(scored).select(F.lit(name).alias("model"), "metric", "x", "y"))
     return reduce(DataFrame.union, parts)
 
 
+def _shuffled_one_by_one(rows: DataFrame) -> DataFrame:
+    """Each row once as it is (``feature`` null), and once for each feature with its value taken from another row.
+
+    All rows take part in one random ring, and each takes values from the next, so every value is used once."""
+    ring = with_positions(rows, [F.xxhash64("appointment_id", F.lit("ring")), F.col("appointment_id")])
+    others = ring.select((F.col("position") - 1).alias("position"), F.col("features").alias("other"))
+    n = ring.count()
+    last = F.when(F.col("position") == 0, n).otherwise(F.col("position"))
+    ring = ring.join(others.withColumn("position", last), "position")
+    names = F.array(F.lit(None), *[F.lit(name.replace("booked", "booking")) for name in FEATURE_NAMES])
+    ring = ring.select("label", "features", "other", F.posexplode(names).alias("place", "feature"))
+    changed = F.transform("features", lambda value, i: F.when(i + 1 == F.col("place"), F.col("other")[i]).otherwise(value))
+    return ring.select("label", "feature", array_to_vector(changed).alias("features"))
+
+
+def no_show_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each no-show model relies on each feature: by how much the area under its ROC curve drops on the held-out appointments
+    once they exchange their values of the feature at random. The models are fitted once."""
+    fitted, test = _fit_no_show_models(spark, tables_dir)
+    variants = cut_lineage(_shuffled_one_by_one(test.withColumn("features", vector_to_array("features"))))
+    scored = [model.transform(variants).select(F.lit(name).alias("model"), "feature", "label", _score(name).alias("score")) for name, model in fitted.items()]
+    named = reduce(DataFrame.union, scored).withColumn("feature", F.coalesce("feature", F.lit("")))
+    areas = cut_lineage(curves.areas_under_roc(named, ["model", "feature"]))
+    base = areas.where("feature = ''").select("model", F.col("area_under_roc").alias("base_area"))
+    return areas.where("feature != ''").join(base, "model").select("model", "feature", "base_area", (F.col("base_area") - F.col("area_under_roc")).alias("area_drop"))
+
+
 def no_show_kfold_accuracy(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Accuracy of the four models on each of ``k`` contiguous folds of the
     appointments ordered by id, each trained on the other folds. All model and
@@ -235,6 +286,19 @@ SELECT appointment_id, CAST(label AS DOUBLE) AS label,
 FROM c
 """
 
+APPOINTMENT_DRIFT_SQL = f"""
+WITH c AS (SELECT date_trunc('month', appointment_at)::DATE AS month, CASE WHEN gender = 'F' THEN 0 ELSE 1 END AS gender,
+                  hour(scheduled_at) AS booking_hour, age, scholarship, hypertension, diabetes, alcoholism, sms_received, label
+           FROM ({CLEAN_APPOINTMENTS_SQL})),
+v AS (UNPIVOT (SELECT month, COLUMNS(* EXCLUDE month)::BIGINT FROM c) ON COLUMNS(* EXCLUDE month) INTO NAME measure VALUE value),
+m AS (SELECT DISTINCT month FROM c),
+p AS (SELECT DISTINCT measure, value FROM v),
+s AS (SELECT m.month, p.measure, p.value, count(*) FILTER (v.month = m.month) AS n, count(*) FILTER (v.month < m.month) AS n_before,
+             count(*) FILTER (v.month = m.month AND v.value <= p.value) AS low, count(*) FILTER (v.month < m.month AND v.value <= p.value) AS low_before
+      FROM m, p JOIN v ON v.measure = p.measure GROUP BY ALL)
+SELECT month, measure, n, n_before, max(abs(low / n - low_before / n_before)) AS distance FROM s WHERE n_before > 0 GROUP BY ALL
+"""
+
 KEYED_SPLIT_SQL = f"""
 WITH c AS ({CLEAN_APPOINTMENTS_SQL})
 SELECT appointment_id,
