@@ -106,8 +106,9 @@ def rule_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
     """How far each document's statistics lie beyond the range of ordinary prose: the
-    mean word length outside 3 to 10, more than one symbol in ten words, and digits that
-    are over a fifth of the characters. Within the ranges nothing is odd."""
+    mean word length outside 3 to 10, more than one symbol in ten words, digits that
+    are over a fifth of the characters, over a third of the words in repeated runs, and more than three lines
+    that repeat others. Within the ranges nothing is odd."""
     c = {k: np.asarray(v, float) for k, v in counts.items()}
     words, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
     length = c["word_chars"] / words
@@ -116,6 +117,8 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
             np.maximum(length - 10, 0) + np.maximum(3 - length, 0),
             np.log1p(100 * np.maximum(c["n_symbols"] / words - 0.1, 0)),
             np.maximum(c["n_digits"] / chars - 0.2, 0),
+            np.maximum(c["n_repeat_words"] / words - 1 / 3, 0),
+            np.log1p(np.maximum(c["n_dup_lines"] - 3, 0)),
         ],
         axis=1,
     )

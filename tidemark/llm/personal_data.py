@@ -2,8 +2,9 @@
 
 Mail addresses, IP addresses, card and phone numbers have forms of their own. They seed
 a search for identifiers without one: the words before a seed are a lexical pattern, and
-other identifier-like strings that follow the same words are its instances. Patterns and
-instances score each other in turns; strings that score high are added to the spans.
+other identifier-like strings that follow the same words are its instances. A pattern is scored by
+how many of its instances are known. Those of good patterns become known too and may prove further
+patterns, whose other instances are found in the next turn.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.graph import stored
 
 KINDS = ("email", "ip", "card", "phone")  # in this order where spans begin together
-ROUNDS = 3  # turns in which patterns and instances score each other
-MIN_SCORE = 0.9  # of an instance that counts as found
-MIN_SEEDS = 5  # different seeds that a pattern must have been seen with
+ROUNDS = 5  # turns in which patterns find instances and these make more patterns known, at most
+MIN_KNOWN = 5  # different known instances that a pattern needs
+MIN_SHARE = 0.8  # of a pattern's instances that must be known; the others speak against it
 
 # The forms, written with possessive repeats and a guard against starting inside a run, so
 # that long texts are read once. Nothing that they may match is lost by either.
@@ -83,15 +84,16 @@ def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     seen = found.select("row", F.explode(F.concat("base", "tokens")).alias("s")).select("row", "s.*").where("before != ''")
     seed = F.col("kind") != "identifier"
     edges = stored(seen.groupBy("before", "value").agg(F.max(seed).alias("seed")), "patterns")
-    useful = edges.groupBy("before").agg(F.count_if("seed").alias("seeds"), F.count_if(~F.col("seed")).alias("others"))
-    edges = stored(edges.join(useful.where(f"seeds >= {MIN_SEEDS} and others > 0").select("before"), "before"), "patterns")
-    edges = edges.withColumn("score", F.col("seed").cast("double"))
+    known = stored(edges.groupBy("value").agg(F.max("seed").alias("seed")).where("seed").select("value"), "known")
+    learned = known.limit(0)
     for _ in range(ROUNDS):
-        patterns = edges.groupBy("before").agg(F.avg("score").alias("trust"))
-        scored = edges.join(patterns, "before")
-        values = scored.groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("score"))
-        edges = stored(edges.drop("score").join(values, "value"), "patterns")
-    learned = edges.where(f"not seed and score >= {MIN_SCORE}").select("value").distinct()
+        marked = edges.join(known.withColumn("known", F.lit(True)), "value", "left")
+        score = marked.groupBy("before").agg(F.count("known").alias("known"), F.count("*").alias("all"))
+        trusted = score.where(f"known >= {MIN_KNOWN} and known >= {MIN_SHARE} * all and known < all").select("before")
+        new = stored(marked.where("known is null").join(trusted, "before", "left_semi").select("value").distinct(), "learned")
+        if new.isEmpty():
+            break
+        learned, known = learned.union(new), known.union(new)
     added = (
         found.select("row", F.explode("tokens").alias("s")).select("row", "s.*").join(learned, "value", "left_semi")
         .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("place"), "kind", "end")).alias("learned"))
