@@ -252,3 +252,16 @@ def test_days_with_a_second_of_60_are_rejected(spark):
 
     days = spark.createDataFrame([("2025-01-01T10:59:60Z",), ("2025-01-01T10:59:59Z",)], "d string")
     assert [r.d is None for r in days.select(parse_iso_utc_stamp(F.col("d")).alias("d")).collect()] == [True, False]
+
+
+def test_training_sets_in_even_partitions(spark):
+    """One partition is too few for many rows, and each task has a cost of its own in every pass."""
+    for partitions, rows, want in ((1, 60_000, 4), (20, 60_000, 4), (8, 15_000, 2), (1, 0, 1), (2, 1_000_000, 5)):
+        held = models.compact(spark.range(0, rows, 1, partitions).toDF("x"))
+        assert (held.rdd.getNumPartitions(), held.count()) == (want, rows)
+
+
+def test_tree_does_not_depend_on_its_memory(spark):
+    rows = spark.range(3000).select((F.col("id") * 7 % 13 % 3).cast("double").alias("label"), F.array(F.col("id") % 13.0, F.col("id") % 7.0).alias("x"))
+    rows = rows.select("label", array_to_vector("x").alias("features"))
+    assert models.tree_classifier(rows, memory_mb=1).toDebugString.split("\n", 1)[1] == models.tree_classifier(rows).toDebugString.split("\n", 1)[1]
