@@ -204,3 +204,17 @@ def test_wide_samples_stay_sparse(spark):
     rows = with_vector_features(check_sample_lines(spark.createDataFrame(lines, "sample_id long, dataset string, line string")).valid)
     vectors = {r.sample_id: r.features for r in rows.collect()}
     assert vectors[7].size == 100_000 and vectors[7].indices.tolist() == [7, 99_999] and vectors[7].values.tolist() == [2.5, 1.0]
+
+
+def test_samples_of_one_dataset_stay_spread(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = spark.range(1000).select(F.col("id").alias("sample_id"), F.lit("binary").alias("dataset"), F.lit("1 1:2").alias("line"))
+        found = check_sample_lines(lines).valid.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in found) == 1000 and max(r["count"] for r in found) < 300

@@ -82,9 +82,8 @@ def check_sample_lines(raw: DataFrame) -> Checked:
     widths = good.groupBy("dataset").agg(
         F.coalesce(F.max(F.try_element_at(F.col("indices"), F.lit(-1)) + 1), F.lit(0)).cast("int").alias("size")
     )
-    # One row per dataset: the join is planned as a broadcast by AQE once the
-    # aggregate's real size is known, with a shuffle join beyond the threshold.
-    valid = good.join(widths, "dataset").select("sample_id", "dataset", "label", "size", "indices", "values")
+    # One short row per dataset. A shuffle by dataset would move all its samples to one task.
+    valid = good.join(F.broadcast(widths), "dataset").select("sample_id", "dataset", "label", "size", "indices", "values")
     quarantine = parsed.where(F.col("problem").isNotNull()).select(
         "sample_id", "dataset", "line", F.col("problem").alias("reason")
     )
