@@ -117,3 +117,22 @@ def test_results_do_not_depend_on_the_session_zone(spark, small_dir, scratch):
         )
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streams_keep_their_state_on_disk(spark, small_dir, scratch):
+    from tidemark.streaming.changelog import write_changes, write_final
+    from tidemark.streaming.ratings import rating_stream
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, in_memory)
+    try:
+        ratings = rating_stream(spark, f"{small_dir}/ratings.parquet")
+        distinct = ratings.select("user_id", "film_id").dropDuplicates()
+        for query in (write_changes(distinct, f"{scratch}/a"), write_final(distinct, f"{scratch}/b")):
+            query.awaitTermination()
+            assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+        assert spark.conf.get(provider) == in_memory
+    finally:
+        spark.conf.set(provider, before)

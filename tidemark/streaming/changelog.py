@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import state_on_disk
+
 
 def write_changes(stream: DataFrame, target: str, trigger_once: bool = True):
     """Start the update-mode query writing each batch's changed rows under
@@ -29,7 +31,8 @@ def write_changes(stream: DataFrame, target: str, trigger_once: bool = True):
     )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def current_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
@@ -49,14 +52,15 @@ def write_final(stream: DataFrame, target: str):
     """Start the append-mode query: each window is written once, when the
     watermark passes its end, to the parquet file sink ``<target>/final``
     (exactly once through the sink's commit log and the checkpoint)."""
-    return (
+    writer = (
         stream.writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{target}/final")
         .option("checkpointLocation", f"{target}/checkpoint-final")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def final_then_open(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import as_wall_clock, ntz_micros
+from tidemark.session import state_on_disk
 from tidemark.sources.ratings import RATING_COLUMNS, VALID_RATINGS
 from tidemark.streaming.ratings import rating_stream
 
@@ -62,9 +63,10 @@ def run_final_hourly_means(spark: SparkSession, source: str, target: str, ended:
                 "n_ratings", "mean_rating", F.lit("end" if at_end else "stream").alias("closed_by"),
             )
         )
-        hours.writeStream.format("parquet").option("path", f"{target}/hours").option(
-            "checkpointLocation", f"{target}/checkpoint"
-        ).trigger(availableNow=True).start().awaitTermination()
+        writer = hours.writeStream.format("parquet").option("path", f"{target}/hours").option("checkpointLocation", f"{target}/checkpoint")
+        with state_on_disk(spark):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
         return at_end
 
     if not take_up() and ended:
