@@ -105,3 +105,21 @@ def test_sorted_text_files_are_sorted_in_part_order(spark, scratch):
             with open(part) as f:
                 lines += [tuple(int(x) for x in line.rstrip("\n").split("\t")) for line in f if line.strip()]
         assert lines == sorted(lines) and len(lines) == sum(1 for r in rows if r[0] == fold)
+
+
+def test_rows_that_belong_to_several_sorted_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.sinks import write_sorted_text
+
+    df = spark.createDataFrame([(i * 7 % 40, i % 3, i % 2 == 0, "x") for i in range(200)], "user_id long, stars int, even boolean, unused string")
+    files = F.array(F.struct(F.lit("all").alias("file")), F.struct(F.when(F.col("even"), "even").otherwise("odd").alias("file")))
+    path = write_sorted_text(df.repartition(6), os.path.join(scratch, "out"), ["file"], ["user_id"], partitions=4, copies=files, values=["stars"])
+    for name, wanted in {"all": df, "even": df.where("even"), "odd": df.where("not even")}.items():
+        lines = []
+        for part in sorted(os.listdir(os.path.join(path, f"file={name}"))):
+            if part.startswith("part-"):
+                with open(os.path.join(path, f"file={name}", part)) as f:
+                    lines += [tuple(int(x) for x in line.split("\t")) for line in f]
+        assert [user for user, _ in lines] == sorted(user for user, _ in lines)
+        assert sorted(lines) == sorted((r.user_id, r.stars) for r in wanted.collect())
